@@ -82,3 +82,24 @@ def csv_message_text_fields(value: str | Column = "value") -> list[Column]:
     """The eleven fields of a raw message as untouched text, aliased by name."""
     raw = split_fields(decode_utf8(value), len(CUSTOMER_FIELDS))
     return [r.alias(n) for r, (n, _) in zip(raw, CUSTOMER_FIELDS)]
+
+
+def json_message_fields(value: str | Column = "value") -> list[Column]:
+    """The eleven shopper fields of a JSON-object message, matched by name.
+
+    Matching is case-sensitive; a field of the wrong JSON type is null, and a
+    value that is not a JSON object gives all-null fields.
+    """
+    from shoplens.schema import CUSTOMER_SCHEMA
+
+    parsed = F.from_json(decode_utf8(value), CUSTOMER_SCHEMA, {"mode": "PERMISSIVE"})
+    return [parsed.getField(n).alias(n) for n, _ in CUSTOMER_FIELDS]
+
+
+CSV_WRITE_OPTIONS = {"escape": '"', "quote": '"', "nullValue": "", "emptyValue": ""}
+
+
+def csv_line(columns: list[str | Column]) -> Column:
+    """Standard CSV text of the given columns: quoted only where needed,
+    quotes doubled, null as an empty field, booleans as true/false."""
+    return F.to_csv(F.struct(*[_col(c) for c in columns]), CSV_WRITE_OPTIONS)

@@ -102,3 +102,64 @@ def with_weight_before(
         .withColumn(name, (F.col("_offset") + F.col("_run")).cast("bigint"))
         .drop("_pid", "_local", "_offset", "_run")
     )
+
+
+def exact_quantiles(
+    stacked: DataFrame,
+    probs: Sequence[float],
+    group: str = "column_name",
+    value: str = "value",
+) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between order statistics.
+
+    ``stacked`` holds (group, value) rows with non-null values.  The values are
+    first reduced to (group, value, count), then placed on the global order
+    with ``with_weight_before``; the two order statistics around each target
+    position ``(n - 1) * p`` are found with a join against a table of
+    (groups x probabilities x 2) targets, which is broadcast.  No group is
+    gathered into one task, however many distinct values it holds.
+
+    Returns one row per group with one column ``q<i>`` per probability.
+    """
+    counted = stacked.groupBy(group, value).agg(F.count(F.lit(1)).alias("_w"))
+    placed = with_weight_before(counted, [F.col(group).asc(), F.col(value).asc()], "_w", "_start")
+    base = placed.groupBy(group).agg(
+        F.min("_start").alias("_base"), F.sum("_w").alias("_n")
+    )
+    targets = base.select(
+        group,
+        "_base",
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
+        ).alias("_q"),
+        "_n",
+    ).select(
+        group,
+        "_base",
+        F.col("_q.qi").alias("qi"),
+        ((F.col("_n") - 1) * F.col("_q.p")).alias("h"),
+    ).select(
+        group,
+        "qi",
+        "h",
+        (F.col("_base") + F.floor("h")).alias("pos_lo"),
+        (F.col("_base") + F.ceil("h")).alias("pos_hi"),
+    )
+    ends = targets.select(group, "qi", "h", F.col("pos_lo").alias("pos"), F.lit(0).alias("end")).unionByName(
+        targets.select(group, "qi", "h", F.col("pos_hi").alias("pos"), F.lit(1).alias("end"))
+    )
+    hit = placed.alias("v").join(
+        F.broadcast(ends.alias("t")),
+        (F.col(f"v.{group}") == F.col(f"t.{group}"))
+        & (F.col("t.pos") >= F.col("v._start"))
+        & (F.col("t.pos") < F.col("v._start") + F.col("v._w")),
+    )
+    pivoted = hit.groupBy(F.col(f"t.{group}").alias(group), F.col("t.qi").alias("qi")).agg(
+        F.first("t.h").alias("h"),
+        F.max(F.when(F.col("t.end") == 0, F.col(f"v.{value}"))).alias("lo"),
+        F.max(F.when(F.col("t.end") == 1, F.col(f"v.{value}"))).alias("hi"),
+    )
+    q = F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("h") - F.floor("h"))
+    return pivoted.groupBy(group).agg(
+        *[F.max(F.when(F.col("qi") == i, q)).alias(f"q{i}") for i in range(len(probs))]
+    )
