@@ -23,9 +23,24 @@ def flatten_vectors(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Writer settings that keep text exact: quotes doubled, no trimming of
+# leading or trailing spaces.
+CSV_FILE_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV files with a header; vectors and arrays are flattened first."""
-    flatten_vectors(df).write.mode(mode).option("header", True).csv(path)
+    (
+        flatten_vectors(df)
+        .write.mode(mode)
+        .options(**CSV_FILE_OPTIONS)
+        .option("header", True)
+        .csv(path)
+    )
 
 
 def write_jdbc(

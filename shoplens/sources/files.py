@@ -29,7 +29,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType = CUSTOM
     The header line is skipped and its names replaced by the schema's; a field
     that does not convert is null and the row is kept.
     """
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").csv(path, header=True)
+    return (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .csv(path, header=True)
+    )
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
