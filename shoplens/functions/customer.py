@@ -33,6 +33,21 @@ def finite(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Money is summed as exact decimals, so totals and means do not depend on the
+# order in which rows or micro-batches arrive.
+MONEY_SUM_TYPE = "decimal(38,12)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of the finite values as an exact decimal, returned as a double (infinities are skipped like NaN)."""
+    return F.sum(finite(c).try_cast(MONEY_SUM_TYPE)).cast("double")
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of the finite values from an exact decimal sum, returned as a double."""
+    return F.avg(finite(c).try_cast(MONEY_SUM_TYPE)).cast("double")
+
+
 def age_group(age: str | Column = "age") -> Column:
     """Under 35, 35 to 50 inclusive, and everything else (null included)."""
     age = _col(age)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.customer import (
     customer_value,
+    exact_sum,
     finite,
     satisfaction_score,
     spend_tier,
@@ -39,7 +40,7 @@ def customer_metrics(records: DataFrame) -> DataFrame:
     share of the records is reduced on the map side.
     """
     return records.groupBy("customer_id").agg(
-        F.sum(finite("total_spend")).alias("total_spend"),
+        exact_sum("total_spend").alias("total_spend"),
         F.sum("items_purchased").cast("bigint").alias("total_items_purchased"),
         F.avg(finite("average_rating")).alias("avg_rating"),
         F.count("customer_id").alias("purchase_count"),
@@ -52,7 +53,7 @@ def spend_totals(df: DataFrame) -> DataFrame:
         df.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.sum(finite("total_spend")).alias("total_spend"),
+            exact_sum("total_spend").alias("total_spend"),
             F.sum("items_purchased").cast("bigint").alias("total_items_purchased"),
             F.count(F.lit(1)).alias("purchase_count"),
         )
@@ -139,7 +140,7 @@ def pivot_spend(
     values still gets a row, with null cells.
     """
     cells = [
-        F.sum(F.when(F.col(on) == F.lit(v), finite(spend))).alias(v.lower()) for v in values
+        F.sum(F.when(F.col(on) == F.lit(v), finite(spend)).try_cast("decimal(38,12)")).cast("double").alias(v.lower()) for v in values
     ]
     return df.groupBy(key).agg(*cells)
 

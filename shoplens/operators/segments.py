@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.customer import age_group, finite
+from shoplens.functions.customer import age_group, exact_mean
 from shoplens.schema import SEGMENT_KEYS
 
 
@@ -21,7 +21,7 @@ def with_age_group(df: DataFrame, column: str = "age") -> DataFrame:
 def spend_and_items(spend: str = "total_spend", items: str = "items_purchased") -> list:
     """Mean of the non-null, non-NaN spend and the sum of non-null items."""
     return [
-        F.avg(finite(spend)).alias("avg_total_spend"),
+        exact_mean(spend).alias("avg_total_spend"),
         F.sum(F.col(items)).cast("bigint").alias("total_items_purchased"),
     ]
 

@@ -16,14 +16,14 @@ _COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in CUSTOMER_COLUMNS) + (
 
 SEGMENTS_OF_COMPLETE_ROWS_SQL = f"""
 SELECT membership_type, {_AGE_GROUP_SQL} AS age_group, city,
-       avg(total_spend) AS avg_total_spend,
+       avg(CAST(total_spend AS DECIMAL(38,12))) AS avg_total_spend,
        CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
 FROM shoppers WHERE {_COMPLETE_SQL}
 GROUP BY 1, 2, 3
 """
 
 CITY_SEGMENTS_SQL = """
-SELECT city, avg(CASE WHEN NOT isnan(total_spend) THEN total_spend END) AS avg_total_spend,
+SELECT city, avg(CAST(CASE WHEN NOT isnan(total_spend) THEN total_spend END AS DECIMAL(38,12))) AS avg_total_spend,
        CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
 FROM shoppers GROUP BY city
 """
@@ -91,7 +91,7 @@ ORDER BY position LIMIT 20
 """
 
 _TOTALS_SQL = """
-SELECT customer_id, sum(CASE WHEN NOT isnan(total_spend) THEN total_spend END) AS total_spend
+SELECT customer_id, CAST(sum(CAST(CASE WHEN NOT isnan(total_spend) THEN total_spend END AS DECIMAL(38,12))) AS DOUBLE) AS total_spend
 FROM shoppers WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 

@@ -20,3 +20,94 @@ FROM (SELECT unnest(regexp_split_to_array(text, '[\\s\\x{1C}-\\x{1F}\\x{85}\\x{A
 WHERE word <> ''
 GROUP BY word
 """
+
+# The customer messages decoded positionally, as the CSV message parser does.
+_INT = "CASE WHEN regexp_full_match(p[{i}], '[+-]?[0-9]+') THEN TRY_CAST(p[{i}] AS {t}) END"
+_DBL = "CASE WHEN regexp_full_match(p[{i}], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(p[{i}] AS DOUBLE) END"
+_BOOL = "CASE lower(p[{i}]) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+PARSED_MESSAGES_SQL = f"""
+SELECT msg_partition, msg_offset,
+  {_INT.format(i=1, t='BIGINT')} AS customer_id,
+  p[2] AS gender,
+  {_INT.format(i=3, t='INTEGER')} AS age,
+  p[4] AS city,
+  p[5] AS membership_type,
+  {_DBL.format(i=6)} AS total_spend,
+  {_INT.format(i=7, t='INTEGER')} AS items_purchased,
+  {_DBL.format(i=8)} AS average_rating,
+  {_BOOL.format(i=9)} AS discount_applied,
+  {_INT.format(i=10, t='INTEGER')} AS days_since_last_purchase,
+  p[11] AS satisfaction_level
+FROM (SELECT msg_partition, msg_offset,
+             string_split(regexp_replace(decode(value), '\\r$', ''), ',') AS p
+      FROM shopper_messages)
+"""
+
+_AGE_GROUP = (
+    "CASE WHEN age < 35 THEN 'Under 35' WHEN age BETWEEN 35 AND 50 THEN 'Between 35-50' ELSE 'Over 50' END"
+)
+_MEAN_SPEND = "avg(CAST(CASE WHEN NOT isnan(total_spend) THEN total_spend END AS DECIMAL(38,12)))"
+
+CUSTOMER_METRICS_SQL = f"""
+SELECT customer_id,
+  CAST(sum(CAST(CASE WHEN NOT isnan(total_spend) THEN total_spend END AS DECIMAL(38,12))) AS DOUBLE) AS total_spend,
+  CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased,
+  avg(CASE WHEN NOT isnan(average_rating) THEN average_rating END) AS avg_rating,
+  count(customer_id) AS purchase_count
+FROM ({PARSED_MESSAGES_SQL}) GROUP BY customer_id
+"""
+
+STREAM_CUSTOMER_METRICS_SQL = f"""
+SELECT customer_id,
+  CAST(sum(CAST(CASE WHEN NOT isnan(total_spend) THEN total_spend END AS DECIMAL(38,12))) AS DOUBLE) AS total_spend,
+  CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased,
+  avg(CASE WHEN NOT isnan(average_rating) THEN average_rating END) AS avg_rating,
+  count(*) AS n_messages
+FROM ({PARSED_MESSAGES_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+STREAM_SEGMENTS_SQL = f"""
+SELECT membership_type, {_AGE_GROUP} AS age_group, city, {_MEAN_SPEND} AS avg_total_spend,
+  CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
+FROM ({PARSED_MESSAGES_SQL}) GROUP BY 1, 2, 3
+"""
+
+STREAM_CITY_SEGMENTS_SQL = f"""
+SELECT city, {_MEAN_SPEND} AS avg_total_spend, CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
+FROM ({PARSED_MESSAGES_SQL}) GROUP BY city
+"""
+
+STREAM_ALERTS_SQL = f"""
+SELECT msg_partition, msg_offset, customer_id, city, total_spend, days_since_last_purchase, satisfaction_level
+FROM ({PARSED_MESSAGES_SQL})
+WHERE days_since_last_purchase > 30 AND satisfaction_level = 'Unsatisfied'
+"""
+
+STREAM_AT_RISK_SQL = f"""
+SELECT customer_id, city, total_spend, days_since_last_purchase, satisfaction_level FROM ({STREAM_ALERTS_SQL})
+"""
+
+BATCHED_STREAM_REPORTS_SQL = f"""
+SELECT msg_partition, CAST(floor(msg_offset / 10) AS BIGINT) AS batch_no, membership_type,
+  {_AGE_GROUP} AS age_group, city, {_MEAN_SPEND} AS avg_total_spend,
+  CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
+FROM ({PARSED_MESSAGES_SQL}) GROUP BY 1, 2, 3, 4, 5
+"""
+
+WRITE_SEGMENTS_SQL = f"""
+SELECT membership_type, {_AGE_GROUP} AS age_group, city, {_MEAN_SPEND} AS avg_total_spend,
+  CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
+FROM shoppers GROUP BY 1, 2, 3
+"""
+
+SPOOL_LANDING_SQL = """
+SELECT strftime(arrival_ts, '%y-%m-%d') AS day,
+  strftime(time_bucket(INTERVAL 10 MINUTE, arrival_ts), '%H%M') AS bucket,
+  regexp_replace(line, '\\r$', '') AS line
+FROM spool_lines
+"""
+
+STREAM_READ_SPOOL_SQL = """
+SELECT file_path, regexp_replace(line, '\\r$', '') AS line FROM spool_lines
+"""

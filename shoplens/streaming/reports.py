@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.customer import age_group, finite, is_at_risk
+from shoplens.functions.customer import MONEY_SUM_TYPE, age_group, exact_sum, finite, is_at_risk
 from shoplens.functions.messages import csv_message_fields
 from shoplens.ml.features import as_array
 from shoplens.ml.forest import Forest, score_anomalies
@@ -49,7 +49,7 @@ def stream_customer_metrics(parsed: DataFrame) -> DataFrame:
         parsed.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.sum(finite("total_spend")).alias("total_spend"),
+            exact_sum("total_spend").alias("total_spend"),
             F.sum("items_purchased").cast("bigint").alias("total_items_purchased"),
             F.avg(finite("average_rating")).alias("avg_rating"),
             F.count(F.lit(1)).alias("n_messages"),
@@ -92,7 +92,7 @@ def batched_segment_parts(parsed: DataFrame, size: int = 10) -> DataFrame:
         .withColumn("age_group", age_group())
         .groupBy("msg_partition", "batch_no", *SEGMENT_KEYS)
         .agg(
-            F.sum(finite("total_spend")).alias("spend_sum"),
+            F.sum(finite("total_spend").try_cast(MONEY_SUM_TYPE)).alias("spend_sum"),
             F.count(finite("total_spend")).alias("spend_n"),
             F.sum("items_purchased").cast("bigint").alias("items_sum"),
         )
@@ -104,7 +104,7 @@ def batched_city_parts(parsed: DataFrame, size: int = 10) -> DataFrame:
         parsed.withColumn("batch_no", batch_number(size))
         .groupBy("msg_partition", "batch_no", "city")
         .agg(
-            F.sum(finite("total_spend")).alias("spend_sum"),
+            F.sum(finite("total_spend").try_cast(MONEY_SUM_TYPE)).alias("spend_sum"),
             F.count(finite("total_spend")).alias("spend_n"),
             F.sum("items_purchased").cast("bigint").alias("items_sum"),
         )
@@ -114,6 +114,6 @@ def batched_city_parts(parsed: DataFrame, size: int = 10) -> DataFrame:
 def merge_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Combine stored sums into mean spend and total items per key."""
     return parts.groupBy(*keys).agg(
-        F.try_divide(F.sum("spend_sum"), F.sum("spend_n")).alias("avg_total_spend"),
+        F.try_divide(F.sum("spend_sum"), F.sum("spend_n")).cast("double").alias("avg_total_spend"),
         F.sum("items_sum").cast("bigint").alias("total_items_purchased"),
     )
