@@ -96,7 +96,14 @@ def json_message_fields(value: str | Column = "value") -> list[Column]:
     return [parsed.getField(n).alias(n) for n, _ in CUSTOMER_FIELDS]
 
 
-CSV_WRITE_OPTIONS = {"escape": '"', "quote": '"', "nullValue": "", "emptyValue": ""}
+CSV_WRITE_OPTIONS = {
+    "escape": '"',
+    "quote": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def csv_line(columns: list[str | Column]) -> Column:

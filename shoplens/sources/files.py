@@ -69,7 +69,7 @@ def parse_csv_lines(
     removed first.  ``keep`` names columns carried through unchanged.
     """
     text = strip_one_cr(F.col(line))
-    parsed = F.from_csv(text, ddl, {"mode": "PERMISSIVE", "nullValue": "", "ignoreLeadingWhiteSpace": "false"})
+    parsed = F.from_csv(text, ddl, {"mode": "PERMISSIVE", "nullValue": "", "escape": '"'})
     return lines.select(*keep, parsed.alias("_rec")).select(*keep, "_rec.*")
 
 
