@@ -45,3 +45,22 @@ def project(df: DataFrame, mean: np.ndarray, components: np.ndarray, features: s
             expr = expr + (F.col(features)[i] - F.lit(float(mean[i]))) * F.lit(float(w))
         out = out.withColumn(f"pc{n}", expr)
     return out
+
+
+def project_pca(
+    train: DataFrame,
+    test: DataFrame,
+    k: int = 2,
+    features: str = "features",
+    dim: int | None = None,
+) -> DataFrame:
+    """Fit centred PCA on ``train`` and add ``pc1`` .. ``pc{k}`` to ``test``.
+
+    ``features`` is an array column; ``dim`` is its length, read from the
+    first training row when omitted.
+    """
+    if dim is None:
+        first = train.select(F.size(F.col(features)).alias("d")).first()
+        dim = 0 if first is None else int(first["d"])
+    mean, components = fit_pca(train, features, dim, k)
+    return project(test, mean, components, features)

@@ -243,6 +243,10 @@ def word_count(df: DataFrame, column: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def ordered_preview(df: DataFrame, n: int = 20, order_by: Sequence | None = None) -> DataFrame:
-    """The first ``n`` rows, in the given order when one is given."""
+def preview(df: DataFrame, n: int = 20, order_by: Sequence | None = None) -> DataFrame:
+    """The first ``n`` rows, in the given order when one is given.
+
+    With an order, Spark plans a top-k (``TakeOrderedAndProject``): each
+    partition keeps its best ``n`` rows and only those are merged.
+    """
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -11,6 +11,7 @@ from shoplens.functions.customer import (
     customer_value,
     exact_sum,
     finite,
+    membership_code,
     satisfaction_score,
     spend_tier,
 )
@@ -32,6 +33,11 @@ def with_customer_value(df: DataFrame, mapping: Mapping[str, int] | None = None)
     return scored.withColumn("customer_value", customer_value())
 
 
+def encode_membership(df: DataFrame, column: str = "membership_type") -> DataFrame:
+    """Add ``membership_code``: Bronze 0, Silver 1, Gold 2, anything else null."""
+    return df.withColumn("membership_code", membership_code(column))
+
+
 def customer_metrics(records: DataFrame) -> DataFrame:
     """Per customer id (null a group of its own): summed spend and items,
     mean rating and the number of records with an id.
@@ -164,3 +170,15 @@ def unpivot_spend(
         .filter(F.col(spend).isNotNull())
         .select(key, on, spend)
     )
+
+
+def customer_360(valued: DataFrame, inliers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per customer: totals and z-score, value, and spend cluster.
+
+    ``inliers`` holds the per-customer totals with z-scores and outliers
+    already removed, so the inner join with ``valued`` drops outliers;
+    ``clusters`` is joined left, keeping a customer whose cluster is unknown.
+    All three inputs are keyed by ``customer_id`` (one row each), so the joins
+    never multiply rows and all shuffle on the same key.
+    """
+    return inliers.join(valued, "customer_id").join(clusters, "customer_id", "left")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.customer import age_group, customer_value, finite, membership_code, satisfaction_score
+from shoplens.functions.customer import age_group, customer_value, finite, satisfaction_score
 from shoplens.ml.clustering import cluster_by_spend
 from shoplens.operators.cleaning import (
     at_risk_customers,
@@ -20,7 +20,9 @@ from shoplens.operators.cleaning import (
 )
 from shoplens.operators.profiling import distinct_values, histogram, null_counts, profile_columns
 from shoplens.operators.scoring import (
+    customer_360,
     drop_spend_outliers,
+    encode_membership,
     pivot_spend,
     rank_customers,
     spend_totals,
@@ -79,9 +81,7 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def membership_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shoppers(spark, data_dir).select(
-        "customer_id", "membership_type", membership_code().alias("membership_code")
-    )
+    return encode_membership(shoppers(spark, data_dir)).select("customer_id", "membership_type", "membership_code")
 
 
 def complete_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +167,10 @@ def customer_view(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFram
     scored = drop_spend_outliers(with_spend_zscore(totals))
     first = first_row_per_customer(rows)
     clusters = cluster_by_spend(totals, 4, seed).select("customer_id", "cluster")
-    valued = scored.join(first, "customer_id").withColumn(
-        "customer_value", customer_value("age", "total_spend", satisfaction_score())
+    valued = first.join(totals.select("customer_id", "total_spend"), "customer_id").select(
+        "customer_id", customer_value("age", "total_spend", satisfaction_score()).alias("customer_value")
     )
-    return valued.join(clusters, "customer_id", "left").select(
+    return customer_360(valued, scored, clusters).select(
         "customer_id",
         "total_spend",
         "total_items_purchased",

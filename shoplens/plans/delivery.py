@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.customer import age_group, is_at_risk
 from shoplens.functions.documents import floats_to_decimal, json_document
-from shoplens.functions.messages import csv_message_fields, csv_message_text_fields, json_message_fields
-from shoplens.operators.cleaning import cast_columns, young_customer_count
+from shoplens.operators.cleaning import young_customer_count
+from shoplens.operators.messages import parse_csv_messages, parse_json_messages, split_messages
 from shoplens.operators.segments import city_segments, customer_segments
-from shoplens.schema import ALERT_COLUMNS, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
+from shoplens.schema import ALERT_COLUMNS, CUSTOMER_COLUMNS
 from shoplens.session import new_work_dir
 from shoplens.sinks.files import append_table
 from shoplens.sinks.messages import format_csv_messages
@@ -28,24 +28,21 @@ from shoplens.sinks.store import (
 from shoplens.sources.files import csv_file_records
 from shoplens.sources.tables import products, shopper_messages, shoppers, spool_lines, store_items
 
-MESSAGE_KEYS = ["msg_partition", "msg_offset"]
 
 
 def parsed_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded positionally into the eleven typed fields."""
-    return shopper_messages(spark, data_dir).select(*MESSAGE_KEYS, *csv_message_fields("value"))
+    return parse_csv_messages(shopper_messages(spark, data_dir))
 
 
 def parsed_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message read as a JSON object, fields matched by name."""
-    return shopper_messages(spark, data_dir).select(*MESSAGE_KEYS, *json_message_fields("value"))
+    return parse_json_messages(shopper_messages(spark, data_dir))
 
 
 def split_and_cast_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages split on commas into text fields, then cast; the id stays text."""
-    text = shopper_messages(spark, data_dir).select(*MESSAGE_KEYS, *csv_message_text_fields("value"))
-    casted = cast_columns(text.withColumnRenamed("customer_id", "_id"), CUSTOMER_SCHEMA)
-    return casted.select(*MESSAGE_KEYS, F.col("_id").alias("customer_id"), *[c for c in CUSTOMER_COLUMNS if c != "customer_id"])
+    return split_messages(shopper_messages(spark, data_dir))
 
 
 def spool_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

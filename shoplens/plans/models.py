@@ -35,7 +35,7 @@ from shoplens.ml.features import (
     train_test_split,
 )
 from shoplens.ml.forest import Forest, fit_isolation_forest, load_forest, save_forest, score_anomalies
-from shoplens.ml.pca import fit_pca, project
+from shoplens.ml.pca import project_pca
 from shoplens.operators.cleaning import drop_incomplete
 from shoplens.schema import CUSTOMER_COLUMNS
 from shoplens.session import new_work_dir
@@ -201,6 +201,5 @@ def pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows on the first two principal components of the training features."""
     m = fit_anomaly_models(spark, data_dir)
     train = preprocessed(m.preprocessing, m.train)
-    mean, comps = fit_pca(train, "features", 10, 2)
     test = score_anomalies(preprocessed(m.preprocessing, m.test), m.forest, "features", "score", "anomaly")
-    return project(test, mean, comps, "features").select("customer_id", "pc1", "pc2", "anomaly")
+    return project_pca(train, test, 2, "features", 10).select("customer_id", "pc1", "pc2", "anomaly")

@@ -28,8 +28,6 @@ from shoplens.streaming.io import (
 )
 from shoplens.streaming.reports import (
     MESSAGE_KEYS,
-    batched_city_parts,
-    batched_segment_parts,
     merge_parts,
     parse_stream,
     stream_anomalies,
@@ -39,6 +37,7 @@ from shoplens.streaming.reports import (
     stream_customer_segments,
     stream_features,
 )
+from shoplens.streaming.sinks import REPORT_TABLES, archive_stream, await_query, fan_out_reports, land_events
 
 SEGMENT_VALUES = ["avg_total_spend", "total_items_purchased"]
 METRIC_VALUES = ["total_spend", "total_items_purchased", "avg_rating", "n_messages"]
@@ -190,10 +189,7 @@ def archive_messages(
     """Parsed messages appended to files of the given format, restartable."""
     paths = StreamPaths(work_dir)
     parsed = _messages(spark, source_dir, files_per_batch)
-    options = {}
-    if fmt == "csv":
-        options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    _append_files(parsed, paths.table("archive"), paths.checkpoint("archive"), fmt, **options)
+    await_query(archive_stream(parsed, paths.table("archive"), paths.checkpoint("archive"), fmt, available_now=True))
     reader = spark.read.format(fmt)
     if fmt == "csv":
         from shoplens.schema import CUSTOMER_DDL
@@ -258,30 +254,15 @@ def batched_reports(
 ) -> DataFrame:
     """Reports per count batch of ``size`` messages, written to four tables.
 
-    Each micro-batch is persisted once and written to ``ecommerce_data``,
-    ``customer_segments``, ``city_segments`` and ``at_risk_customers`` under
-    its ``batch_id``; a failed write fails the batch, which Spark replays and
-    which then overwrites its own rows.  Segment tables hold sums and counts
-    that merge exactly across micro-batches.
+    Each micro-batch is written to ``ecommerce_data``, ``customer_segments``,
+    ``city_segments`` and ``at_risk_customers`` under its ``batch_id``.
+    Segment tables hold sums and counts that merge exactly across
+    micro-batches; the merged segments per count batch are returned.
     """
     paths = StreamPaths(work_dir)
     parsed = _messages(spark, source_dir, files_per_batch)
-    writers = {
-        name: batch_table_writer(paths.table(name))
-        for name in ("ecommerce_data", "customer_segments", "city_segments", "at_risk_customers")
-    }
-
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            writers["ecommerce_data"](batch, batch_id)
-            writers["customer_segments"](batched_segment_parts(batch, size), batch_id)
-            writers["city_segments"](batched_city_parts(batch, size), batch_id)
-            writers["at_risk_customers"](stream_at_risk(batch, keep=tuple(MESSAGE_KEYS)), batch_id)
-        finally:
-            batch.unpersist()
-
-    run_available(parsed.writeStream.outputMode("append").foreachBatch(fan_out), paths.checkpoint("batched"))
+    sinks = {name: paths.table(name) for name in REPORT_TABLES}
+    await_query(fan_out_reports(parsed, sinks, paths.checkpoint("batched"), size, available_now=True))
     parts = spark.read.parquet(paths.table("customer_segments"))
     return merge_parts(parts, ["msg_partition", "batch_no", *SEGMENT_KEYS])
 
@@ -299,22 +280,10 @@ def land_spool(
     Files hold at most ``max_records`` lines.  Returns the landed lines read back.
     """
     paths = StreamPaths(work_dir)
-    ts = F.col("arrival_ts").cast("timestamp")
-    bucket_start = F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 600) * 600)
-    landed = read_spool_rows(spark, rows_dir, schema, files_per_batch).select(
-        F.date_format(ts, "yy-MM-dd").alias("day"),
-        F.date_format(bucket_start, "HHmm").alias("bucket"),
-        F.col("line"),
+    rows = read_spool_rows(spark, rows_dir, schema, files_per_batch)
+    await_query(
+        land_events(rows, paths.table("landing"), paths.checkpoint("landing"), "10 minutes", max_records, available_now=True)
     )
-    writer = (
-        landed.writeStream.outputMode("append")
-        .format("text")
-        .partitionBy("day", "bucket")
-        .option("path", paths.table("landing"))
-        .option("maxRecordsPerFile", str(max_records))
-    )
-    run_available(writer, paths.checkpoint("landing"))
     return spark.read.schema("line string, day string, bucket string").text(paths.table("landing")).select(
         "day", "bucket", F.col("line")
     )
-
