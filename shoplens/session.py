@@ -21,7 +21,12 @@ def build_session(
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session tuned for this library: AQE on, UTC, Arrow, no web UI."""
+    """A session tuned for this library: AQE on, UTC, Arrow, no web UI.
+
+    Streaming state lives in RocksDB off the JVM heap, with changelog
+    checkpoints, so per-customer running totals can grow past executor
+    memory and each micro-batch uploads only the changed keys.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -31,6 +36,11 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
