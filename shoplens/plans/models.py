@@ -18,13 +18,16 @@ from shoplens.ml.classification import (
 )
 from shoplens.ml.clustering import (
     cluster_customers,
-    scaled_cluster_features,
+    cluster_profiles,
     cluster_report,
     cluster_samples,
+    cluster_sizes,
     elbow_curve,
+    scaled_cluster_features,
     silhouette,
 )
 from shoplens.ml.features import (
+    CLUSTER_FEATURES,
     as_array,
     feature_scales,
     fit_preprocessing,
@@ -117,6 +120,23 @@ def cluster_report_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return cluster_report(assigned)
 
 
+def cluster_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and their share of all clustered customers, per k-means cluster."""
+    assigned, _ = cluster_customers(shoppers(spark, data_dir), 4, SEED)
+    sizes = cluster_sizes(assigned.withColumn("prediction", F.col("prediction").cast("int")))
+    return sizes.select(
+        F.col("prediction").alias("cluster"), F.col("n_rows").alias("customers"), (F.col("share") * 100).alias("percent")
+    )
+
+
+def cluster_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample sd, min and max of each clustering feature per k-means cluster."""
+    assigned, _ = cluster_customers(shoppers(spark, data_dir), 4, SEED)
+    return cluster_profiles(
+        assigned.withColumn("prediction", F.col("prediction").cast("int")), CLUSTER_FEATURES
+    ).withColumnRenamed("prediction", "cluster")
+
+
 @dataclass
 class Classified:
     predictions: DataFrame
@@ -197,6 +217,14 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def anomalous_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the complete rows the forest labels anomalous, with their scores, for review."""
+    m = fit_anomaly_models(spark, data_dir)
+    rows = preprocessed(m.preprocessing, complete_rows(spark, data_dir))
+    scored = score_anomalies(rows, m.forest, "features", "score", "anomaly")
+    return scored.filter(F.col("anomaly") == -1).select(*CUSTOMER_COLUMNS, "score")
+
+
 def pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows on the first two principal components of the training features."""
     m = fit_anomaly_models(spark, data_dir)

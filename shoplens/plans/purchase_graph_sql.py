@@ -45,3 +45,14 @@ SELECT a.dst AS product_b, b.dst AS product_c, count(*) AS n_users
 FROM e a JOIN e b ON a.src = b.src AND a.dst <> b.dst
 GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+VERTEX_DEGREES_SQL = f"""
+WITH e AS ({_EDGES_SQL}), v AS ({GRAPH_VERTICES_SQL}),
+o AS (SELECT CAST(src AS VARCHAR) AS id, count(*) AS n FROM e GROUP BY 1),
+i AS (SELECT dst AS id, count(*) AS n FROM e GROUP BY 1)
+SELECT v.id, v.kind,
+       CAST(CASE WHEN v.kind = 'product' THEN coalesce(i.n, 0) ELSE 0 END AS BIGINT) AS in_degree,
+       CAST(CASE WHEN v.kind = 'user' THEN coalesce(o.n, 0) ELSE 0 END AS BIGINT) AS out_degree
+FROM v LEFT JOIN o ON v.kind = 'user' AND v.id = o.id
+LEFT JOIN i ON v.kind = 'product' AND v.id = i.id
+"""
