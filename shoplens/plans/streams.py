@@ -23,6 +23,7 @@ from shoplens.streaming.io import (
     latest_per_key,
     read_message_files,
     read_spool,
+    read_spool_csv,
     read_spool_rows,
     run_available,
 )
@@ -205,6 +206,14 @@ def spool_lines_stream(spark: SparkSession, spool_dir: str, work_dir: str, files
     return spark.read.parquet(paths.table("spool"))
 
 
+def spool_customers_stream(spark: SparkSession, spool_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Typed customer rows of the CSV files dropped into ``spool_dir``, appended to files."""
+    paths = StreamPaths(work_dir)
+    rows = read_spool_csv(spark, spool_dir, files_per_batch)
+    _append_files(rows, paths.table("spool_customers"), paths.checkpoint("spool_customers"))
+    return spark.read.parquet(paths.table("spool_customers"))
+
+
 def features_stream(spark: SparkSession, source_dir: str, model_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Complete messages with the saved preprocessing model applied."""
     from shoplens.ml.features import load_pipeline

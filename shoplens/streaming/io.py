@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.schema import CUSTOMER_DDL
+from shoplens.schema import CUSTOMER_COLUMNS, CUSTOMER_DDL
 
 MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp_ntz, value binary"
 
@@ -66,6 +66,27 @@ def read_spool(spark: SparkSession, directory: str, max_files_per_trigger: int |
     )
 
 
+def read_spool_csv(spark: SparkSession, directory: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Customer CSV files dropped into a folder, read as a stream of typed rows.
+
+    The fixed customer schema is applied by position and each file's header
+    line is skipped; double-quoted fields are allowed, and an empty or
+    unconvertible field is null.  Rows keep the path of their file.
+    """
+    reader = (
+        spark.readStream.schema(CUSTOMER_DDL)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", "")
+        .option("escape", '"')
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rows = reader.csv(directory)
+    return rows.select(F.col("_metadata.file_path").alias("file_path"), *CUSTOMER_COLUMNS)
+
+
 def read_spool_rows(spark: SparkSession, directory: str, schema: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Already-split spool rows landed as Parquet files, read as a stream."""
     reader = spark.readStream.schema(schema)

@@ -1,8 +1,12 @@
+import os
+import shutil
+
 from conftest import rows_of
 
 from shoplens.operators.segments import customer_segments
 from shoplens.plans import streams
 from shoplens.session import new_work_dir
+from shoplens.sources.files import csv_file_records
 from shoplens.streaming.reports import parse_stream
 
 # Made-up messages delivered in two waves; one is delivered twice, one is cut short.
@@ -59,3 +63,35 @@ def test_batched_reports_by_offset_batches(spark):
     got = {(r.msg_partition, r.batch_no, r.city): r.total_items_purchased for r in _two_waves(spark, streams.batched_reports).collect()}
     assert got[(0, 0, "X")] == 2 and got[(0, 0, "Y")] == 6 and got[(0, 1, "X")] == 1
     assert got[(1, 0, "X")] is None and got[(1, 1, None)] is None
+
+
+# Made-up CSV files dropped in two waves: a quoted city with a comma, CRLF line
+# ends, a blank line, a short row and a value that does not convert.
+SPOOL_FILES = {
+    "a.csv": ["customer_id,gender,age,city,membership_type,total_spend,items_purchased,average_rating,discount_applied,days_since_last_purchase,satisfaction_level",
+              '1,Male,30,"Port, North",Gold,10.5,2,3.0,True,40,Unsatisfied\r', "", "2,Female,x,Y"],
+    "b.csv": ["customer_id,gender,age,city,membership_type,total_spend,items_purchased,average_rating,discount_applied,days_since_last_purchase,satisfaction_level",
+              "3,Female,40,Y,Silver,20.25,3,4.0,False,10,Satisfied"],
+}
+
+
+def test_spool_customers_stream_equals_batch_parse(spark):
+    work = new_work_dir(spark, "spool-csv-test")
+    spool = f"{work}/spool"
+    # Files are written beside the folder, then moved in whole, as a landing
+    # process drops them.
+    for i, lines in enumerate(SPOOL_FILES.values()):
+        with open(f"{spool}-{i}.txt", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    os.makedirs(spool)
+    shutil.move(f"{spool}-0.txt", f"{spool}/a.csv")
+    first = streams.spool_customers_stream(spark, spool, work)
+    assert first.count() == 2
+    shutil.move(f"{spool}-1.txt", f"{spool}/b.csv")
+    got = streams.spool_customers_stream(spark, spool, work)
+    numbered = [(name, n + 1, line) for name, lines in SPOOL_FILES.items() for n, line in enumerate(lines)]
+    want = csv_file_records(spark.createDataFrame(numbered, "file_path string, line_no int, line string"))
+    assert rows_of(got.drop("file_path")) == rows_of(want.drop("file_path"))
+    by_id = {r.customer_id: r for r in got.collect()}
+    assert by_id[1].city == "Port, North" and by_id[1].satisfaction_level == "Unsatisfied"
+    assert by_id[2].age is None and by_id[2].city == "Y" and by_id[2].membership_type is None
