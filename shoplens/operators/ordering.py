@@ -145,9 +145,14 @@ def exact_quantiles(
         (F.col("_base") + F.floor("h")).alias("pos_lo"),
         (F.col("_base") + F.ceil("h")).alias("pos_hi"),
     )
-    ends = targets.select(group, "qi", "h", F.col("pos_lo").alias("pos"), F.lit(0).alias("end")).unionByName(
-        targets.select(group, "qi", "h", F.col("pos_hi").alias("pos"), F.lit(1).alias("end"))
+    # Both ends from one pass over the targets (a union would plan them twice).
+    bounds = F.explode(
+        F.array(
+            F.struct(F.col("pos_lo").alias("pos"), F.lit(0).alias("end")),
+            F.struct(F.col("pos_hi").alias("pos"), F.lit(1).alias("end")),
+        )
     )
+    ends = targets.select(group, "qi", "h", bounds.alias("_e")).select(group, "qi", "h", "_e.pos", "_e.end")
     hit = placed.alias("v").join(
         F.broadcast(ends.alias("t")),
         (F.col(f"v.{group}") == F.col(f"t.{group}"))
