@@ -22,6 +22,13 @@ def _relink(sides: DataFrame, keep) -> DataFrame:
     return sides.join(least, "u").where(keep).select(F.col("v").alias("u"), F.col("low").alias("v"))
 
 
+def _is_settled(pairs: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none itself."""
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("links")), F.struct(F.col("v").alias("node"), F.lit(0).alias("links"))))
+    nodes = pairs.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.links").alias("links"), F.min("end.links").alias("least"))
+    return nodes.where("links > 1 or (links = 1 and least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that is not the smallest of its own.
 
@@ -36,14 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))
     )
-    pairs, seen = cut_lineage(pairs.distinct()), None
-    while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state[0] == 0 or state == seen:
-            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        seen = state
+    pairs = cut_lineage(pairs.distinct())
+    while not _is_settled(pairs):
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        outward = _relink(both, F.col("v") > F.col("u")).distinct()
+        outward = _relink(both, F.col("v") > F.col("u"))
         inward = outward.groupBy("u").agg(F.min("v").alias("low"))
         rest = outward.join(inward, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
         pairs = cut_lineage(inward.withColumnRenamed("low", "v").unionByName(rest).distinct())
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -79,6 +79,16 @@ def band_keys(passages: Passages, bands: int) -> np.ndarray:
     return keys
 
 
+def _looped(content: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last row of each stretch of text that says one paragraph over and over.
+
+    A text in a loop would else bring in the same paragraph at every sentence.
+    """
+    order = np.lexsort((starts, content))
+    new = (np.diff(content[order]) != 0) | (np.diff(starts[order]) > PARAGRAPH)
+    return order[np.concatenate([[True], new])], order[np.concatenate([new, [True]])]
+
+
 def _paragraph_rows(bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,76 +97,69 @@ def _paragraph_rows(bands: int):
                 if doc_id is None or not len(passages.starts):
                     continue
                 content = passages.hashes(passages.starts, PARAGRAPH).view(np.int64)
-                keys = band_keys(passages, bands).view(np.int64)
-                columns = [keys.ravel(), content.repeat(bands), np.full(keys.size, doc_id), passages.starts.repeat(bands).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id", "start"])
+                first, last = _looped(content, passages.starts)
+                keys = band_keys(passages, bands)[first].view(np.int64)
+                span = (passages.starts[first] << 32) + passages.starts[last]
+                each = [content[first], np.full(len(first), doc_id), span]
+                columns = [keys.ravel(), *(c.repeat(bands) for c in each)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id", "span"])
 
     return run
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``doc_id, start, other_id, other_start``) whose paragraphs are similar enough."""
-    ends = pairs.select("doc_id", "start").union(pairs.select("other_id", "other_start")).distinct()
-    wanted = ends.groupBy("doc_id").agg(F.collect_list("start").alias("starts")).withColumnRenamed("doc_id", "wanted_id")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "starts")
-
-    def shingle_sets(doc_id: int, text: str, starts: list[int]) -> Iterator[tuple]:
-        shingles = Passages(text).shingles().view(np.int64) if starts else None
-        for start in starts:
-            yield doc_id, start, np.unique(shingles[start : start + PARAGRAPH - SHINGLE + 1])
-
-    sets = cut_lineage(map_rows(texts, shingle_sets, "doc_id long, start int, shingles array<long>"))
-    other = sets.select(F.col("doc_id").alias("other_id"), F.col("start").alias("other_start"), F.col("shingles").alias("others"))
+    """The ``pairs`` (``doc_id, span, other_id, other_span``) whose paragraphs are similar enough."""
+    ends = pairs.select("doc_id", "span").union(pairs.select("other_id", "other_span"))
+    wanted = ends.groupBy("doc_id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("doc_id", "wanted_id")
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "spans")
+
+    def shingle_sets(doc_id: int, text: str, spans: list[int]) -> Iterator[tuple]:
+        shingles = Passages(text).shingles().view(np.int64)
+        for span in spans:
+            yield doc_id, span, np.unique(shingles[span >> 32 : (span >> 32) + PARAGRAPH - SHINGLE + 1])
+
+    sets = cut_lineage(map_rows(texts, shingle_sets, "doc_id long, span long, shingles array<long>"))
+    other = sets.select(F.col("doc_id").alias("other_id"), F.col("span").alias("other_span"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     return (
-        pairs.join(sets, ["doc_id", "start"])
-        .join(other, ["other_id", "other_start"])
+        pairs.join(sets, ["doc_id", "span"])
+        .join(other, ["other_id", "other_span"])
         .where(common >= SIMILAR * (F.size("shingles") + F.size("others") - common))
-        .select("doc_id", "start", "other_id", "other_start")
+        .select("doc_id", "span", "other_id", "other_span")
     )
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs that an earlier document has too: ``doc_id, start, kept_id``.
+    """Paragraphs that an earlier document has too: ``doc_id, start, last, kept_id``.
 
-    ``start`` counts words from 0.  ``kept_id`` is a document with a smaller id
-    that holds an equal or similar paragraph.
+    ``start`` counts words from 0; ``last`` is larger where the paragraph goes on
+    in a loop, and is the start of its last round.  ``kept_id`` is a document with
+    a smaller id that holds an equal or similar paragraph.
     """
     rows = docs.select("doc_id", "text").mapInArrow(
-        _paragraph_rows(bands_needed()), "key long, content long, doc_id long, start int"
+        _paragraph_rows(bands_needed()), "key long, content long, doc_id long, span long"
     )
-    run = Window.partitionBy("key", "content").orderBy("doc_id", "start")
-    band = Window.partitionBy("key").orderBy("content", "doc_id", "start")
+    run = Window.partitionBy("key", "content").orderBy("doc_id", "span")
+    band = Window.partitionBy("key").orderBy("content", "doc_id", "span")
     marked = (
         rows.repartition("key")
-        .withColumn("first", F.first(F.struct("doc_id", "start")).over(run))
+        .withColumn("first", F.first(F.struct("doc_id", "span")).over(run))
         .withColumn("before", F.lag(F.struct("content", "first")).over(band))
     )
     copied = F.col("doc_id") != F.col("first.doc_id")
     beside = (F.col("before.content") != F.col("content")) & (F.col("before.first.doc_id") != F.col("doc_id"))
-    found = cut_lineage(
-        marked.where(copied | beside).select(
-            "doc_id",
-            "start",
-            copied.alias("is_copy"),
-            F.when(copied, F.col("first.doc_id")).otherwise(F.col("before.first.doc_id")).alias("other_id"),
-            F.when(copied, F.lit(None)).otherwise(F.col("before.first.start")).alias("other_start"),
-        )
-    )
+    other = F.when(copied, F.col("first")).otherwise(F.col("before.first"))
+    found = cut_lineage(marked.where(copied | beside).select("doc_id", "span", copied.alias("is_copy"), other.alias("other")))
+    found = found.select("doc_id", "span", "is_copy", F.col("other.doc_id").alias("other_id"), F.col("other.span").alias("other_span"))
     similar = _verified(docs, found.where("not is_copy").drop("is_copy").distinct())
-    is_later = F.col("doc_id") > F.col("other_id")
+    later = F.when(F.col("doc_id") > F.col("other_id"), F.col("span")).otherwise(F.col("other_span"))
     return (
         found.where("is_copy")
-        .select("doc_id", "start", F.col("other_id").alias("kept_id"))
-        .union(
-            similar.select(
-                F.greatest("doc_id", "other_id"),
-                F.when(is_later, F.col("start")).otherwise(F.col("other_start")),
-                F.least("doc_id", "other_id"),
-            )
-        )
-        .groupBy("doc_id", "start")
+        .select("doc_id", "span", F.col("other_id").alias("kept_id"))
+        .union(similar.select(F.greatest("doc_id", "other_id"), later, F.least("doc_id", "other_id")))
+        .groupBy("doc_id", "span")
         .agg(F.min("kept_id").alias("kept_id"))
+        .select("doc_id", F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("last"), "kept_id")
     )
 
 
@@ -173,15 +176,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     paragraphs = cut_lineage(repeated_paragraphs(docs))
     components = connected_components(paragraphs.select("doc_id", "kept_id").distinct())
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce(F.col("start") > F.lag("start").over(in_text) + PARAGRAPH, F.lit(False)).cast("int")
+    in_text = Window.partitionBy("doc_id").orderBy("start", "last")
+    reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) + PARAGRAPH
+    apart = F.coalesce(F.col("start") > reached, F.lit(False)).cast("int")
     return (
         paragraphs.withColumn("apart", apart)
         .withColumn("passage", F.sum("apart").over(in_text))
         .groupBy("doc_id", "passage")
         .agg(
             F.min("start").alias("first_word"),
-            (F.max("start") + PARAGRAPH).alias("end_word"),
+            (F.max("last") + PARAGRAPH).alias("end_word"),
             F.min("kept_id").alias("kept_id"),
         )
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id")
