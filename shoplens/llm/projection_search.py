@@ -60,21 +60,28 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     aims = (queries * scale[:, None]) @ directions[:-1]
     leaves = kd_leaves(points, np.arange(len(ids)))
     low, high = (np.array([f(points[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
+    ends = np.cumsum([len(leaf) for leaf in leaves])
+    order = np.concatenate(leaves)
+    ids, vectors = ids[order], vectors[order]
     limit, found = chi_square_limit(), []
     for query_id, query, aim, stretch in zip(query_ids, queries, aims, scale):
         gaps = (np.maximum(0, np.maximum(low - aim, aim - high)) ** 2).sum(axis=1)
         best_ids, best = np.empty(0, np.int64), np.empty(0)
+        # A matrix product rounds by position; what it lets through is scored again, alike for equal rows.
+        slack = 1e-9 * length * length / stretch
         for leaf in np.argsort(gaps, kind="stable"):
-            if len(best) == k and gaps[leaf] > limit * max(0.0, 2 * length**2 - 2 * stretch * best[-1]):
+            full = len(best) == k
+            if full and gaps[leaf] > limit * max(0.0, 2 * length**2 - 2 * stretch * best[-1]):
                 break
-            rows = leaves[leaf]
-            scores = (vectors[rows] * query).sum(axis=1)
-            rows, scores = rows[ids[rows] != query_id], scores[ids[rows] != query_id]
-            if len(best) == k:
-                rows, scores = rows[scores >= best[-1]], scores[scores >= best[-1]]
-            best_ids, best = np.concatenate([best_ids, ids[rows]]), np.concatenate([best, scores])
-            order = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[order], best[order]
+            first = ends[leaf] - len(leaves[leaf])
+            rough = vectors[first : ends[leaf]] @ query
+            rows = first + np.flatnonzero(rough >= (best[-1] - slack if full else -np.inf))
+            rows = rows[ids[rows] != query_id]
+            if len(rows):
+                best_ids = np.concatenate([best_ids, ids[rows]])
+                best = np.concatenate([best, (vectors[rows] * query).sum(axis=1)])
+                ranked = np.lexsort((best_ids, -best))[:k]
+                best_ids, best = best_ids[ranked], best[ranked]
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": best_ids, "score": best}))
     return pd.concat(found)
 
