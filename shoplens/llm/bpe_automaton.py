@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 
 from shoplens.llm.rows import map_rows
 
-CACHED_WORDS = 500_000
-CACHED_ARCS = 1_000_000
+CACHED_WORDS = 300_000
+CACHED_ARCS = 300_000
 
 
 def byte_symbols() -> list[str]:

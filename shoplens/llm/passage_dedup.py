@@ -116,9 +116,9 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def shingle_sets(doc_id: int, text: str, spans: list[int]) -> Iterator[tuple]:
         shingles = Passages(text).shingles().view(np.int64)
         for span in spans:
-            yield doc_id, span, np.unique(shingles[span >> 32 : (span >> 32) + PARAGRAPH - SHINGLE + 1])
+            yield doc_id, span, np.unique(shingles[span >> 32 : (span >> 32) + PARAGRAPH - SHINGLE + 1].astype(np.int32))
 
-    sets = cut_lineage(map_rows(texts, shingle_sets, "doc_id long, span long, shingles array<long>"))
+    sets = cut_lineage(map_rows(texts, shingle_sets, "doc_id long, span long, shingles array<int>"))
     other = sets.select(F.col("doc_id").alias("other_id"), F.col("span").alias("other_span"), F.col("shingles").alias("others"))
     common = F.size(F.array_intersect("shingles", "others"))
     return (

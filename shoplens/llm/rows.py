@@ -12,20 +12,24 @@ from pyspark.sql.types import _parse_datatype_string
 
 from shoplens.session import checkpoint_root
 
+SLICE_ROWS = 512
+
 
 def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Apply ``function(*columns)`` to every row; each tuple it yields is an output row.
 
-    Rows travel in Arrow batches.  One call sees one row, so memory stays
-    bounded by a batch whatever the size of the table.
+    Rows travel in Arrow batches, which are worked off ``SLICE_ROWS`` at a time,
+    so that few of them are ever held as Python objects.
     """
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [row for values in zip(*(c.to_pylist() for c in batch.columns)) for row in function(*values)]
-            columns = list(zip(*out)) or [()] * len(arrow)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = zip(*(c.to_pylist() for c in batch.slice(start, SLICE_ROWS).columns))
+                out = [row for values in rows for row in function(*values)]
+                columns = list(zip(*out)) or [()] * len(arrow)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
     return df.mapInArrow(run, schema)
 
