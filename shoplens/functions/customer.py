@@ -38,14 +38,32 @@ def finite(c: str | Column) -> Column:
 MONEY_SUM_TYPE = "decimal(38,12)"
 
 
+def money_sums(c: str | Column) -> tuple[Column, Column]:
+    """The exact decimal sum, and apart from it the double sum of values that a decimal cannot hold.
+
+    The second one is null unless there are such values: infinite, very large or
+    very small ones.  Only null and NaN are skipped.
+    """
+    c = finite(c)
+    fits = (c == 0) | ((F.abs(c) < 1e15) & (F.abs(c) >= 1e-6))
+    return F.sum(F.when(fits, c).try_cast(MONEY_SUM_TYPE)), F.sum(F.when(~fits, c))
+
+
+def add_money(exact: Column, beyond: Column) -> Column:
+    """Both sums of ``money_sums`` as one double."""
+    return F.when(beyond.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + beyond)
+
+
 def exact_sum(c: str | Column) -> Column:
-    """Sum of the finite values as an exact decimal, returned as a double (infinities are skipped like NaN)."""
-    return F.sum(finite(c).try_cast(MONEY_SUM_TYPE)).cast("double")
+    """Sum of the values as a double; it does not depend on their order unless some do not fit a decimal."""
+    return add_money(*money_sums(c))
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of the finite values from an exact decimal sum, returned as a double."""
-    return F.avg(finite(c).try_cast(MONEY_SUM_TYPE)).cast("double")
+    """Mean of the values as a double, from the same sums."""
+    exact, beyond = money_sums(c)
+    count = F.count(finite(c))
+    return F.when(beyond.isNull(), F.try_divide(exact, count).cast("double")).otherwise(F.try_divide(add_money(exact, beyond), count))
 
 
 def age_group(age: str | Column = "age") -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from shoplens.schema import CUSTOMER_FIELDS
 
 # Plain decimal forms accepted for integer and floating fields.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -90,10 +90,17 @@ def json_message_fields(value: str | Column = "value") -> list[Column]:
     Matching is case-sensitive; a field of the wrong JSON type is null, and a
     value that is not a JSON object gives all-null fields.
     """
-    from shoplens.schema import CUSTOMER_SCHEMA
+    # Text fields are read as variants first: read as text, a number or an object would become text too.
+    schema = T.StructType([T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t) for n, t in CUSTOMER_FIELDS])
+    parsed = F.from_json(decode_utf8(value), schema, {"mode": "PERMISSIVE"})
 
-    parsed = F.from_json(decode_utf8(value), CUSTOMER_SCHEMA, {"mode": "PERMISSIVE"})
-    return [parsed.getField(n).alias(n) for n, _ in CUSTOMER_FIELDS]
+    def field(name: str, dtype: T.DataType) -> Column:
+        found = parsed.getField(name)
+        if isinstance(dtype, T.StringType):
+            return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
+        return found
+
+    return [field(n, t).alias(n) for n, t in CUSTOMER_FIELDS]
 
 
 CSV_WRITE_OPTIONS = {
@@ -106,6 +113,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def plain_number(c: str | Column) -> Column:
+    """A double as text without an exponent, which ``to_double`` reads back."""
+    text = _col(c).cast("string")
+    digits = F.regexp_replace(_col(c).try_cast("decimal(38,12)").cast("string"), r"0+\z", "")
+    return F.when(text.contains("E"), F.coalesce(F.regexp_replace(digits, r"\.\z", ".0"), text)).otherwise(text)
+
+
 def csv_line(columns: list[str | Column]) -> Column:
     """Standard CSV text of the given columns: quoted only where needed,
     quotes doubled, null as an empty field, booleans as true/false."""

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -42,12 +44,15 @@ def sorted_numbered(
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = tagged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
-    return (
+    numbered = (
         ranged.withColumn("_mid", mid)
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
         .drop("_mid", "_tie")
     )
+    # Rows and offsets both read this table, so it is written once: ranges drawn twice need not agree.
+    checkpoint_root(df.sparkSession)
+    return numbered.checkpoint()
 
 
 def _partition_offsets(numbered: DataFrame, weight: Column) -> DataFrame:

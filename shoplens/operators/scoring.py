@@ -146,7 +146,7 @@ def pivot_spend(
     values still gets a row, with null cells.
     """
     cells = [
-        F.sum(F.when(F.col(on) == F.lit(v), finite(spend)).try_cast("decimal(38,12)")).cast("double").alias(v.lower()) for v in values
+        exact_sum(F.when(F.col(on) == F.lit(v), F.col(spend))).alias(v.lower()) for v in values
     ]
     return df.groupBy(key).agg(*cells)
 

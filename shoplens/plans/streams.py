@@ -57,7 +57,7 @@ class StreamPaths:
         return f"{self.work_dir}/checkpoints/{name}"
 
 
-def _messages(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+def _messages(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
     return parse_stream(read_message_files(spark, source_dir, files_per_batch))
 
 
@@ -74,21 +74,21 @@ def _state(spark: SparkSession, table: str, keys: Sequence[str], values: Sequenc
     return latest_per_key(spark.read.parquet(table), keys, values)
 
 
-def running_segments(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def running_segments(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running segments; returns the current state after the available messages."""
     paths = StreamPaths(work_dir)
     _run_changelog(stream_customer_segments(_messages(spark, source_dir, files_per_batch)), paths, "customer_segments")
     return _state(spark, paths.table("customer_segments"), SEGMENT_KEYS, SEGMENT_VALUES)
 
 
-def running_city_segments(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def running_city_segments(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running city figures in their own table and checkpoint."""
     paths = StreamPaths(work_dir)
     _run_changelog(stream_city_segments(_messages(spark, source_dir, files_per_batch)), paths, "city_segments")
     return _state(spark, paths.table("city_segments"), ["city"], SEGMENT_VALUES)
 
 
-def running_customer_metrics(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def running_customer_metrics(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     paths = StreamPaths(work_dir)
     _run_changelog(stream_customer_metrics(_messages(spark, source_dir, files_per_batch)), paths, "customer_metrics")
     return _state(spark, paths.table("customer_metrics"), ["customer_id"], METRIC_VALUES)
@@ -101,7 +101,7 @@ def _append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
     run_available(writer, checkpoint)
 
 
-def at_risk_alerts(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def at_risk_alerts(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-message alerts appended to files (exactly once through the sink's log)."""
     paths = StreamPaths(work_dir)
     alerts = stream_at_risk(_messages(spark, source_dir, files_per_batch), keep=tuple(MESSAGE_KEYS))
@@ -109,12 +109,18 @@ def at_risk_alerts(spark: SparkSession, source_dir: str, work_dir: str, files_pe
     return spark.read.parquet(paths.table("alerts"))
 
 
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch in full; the Spark driver holds one partition at a time."""
+    print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+    for row in batch.toLocalIterator():
+        print(*row, sep=", ")
+
+
 def alerts_job(
     spark: SparkSession,
     source_dir: str,
     work_dir: str,
-    files_per_batch: int = 1,
-    print_rows: int = 20,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running segments printed after each batch, and every alert printed untruncated.
 
@@ -126,9 +132,7 @@ def alerts_job(
     segments = (
         stream_customer_segments(parsed)
         .writeStream.outputMode("update")
-        .format("console")
-        .option("numRows", str(print_rows))
-        .option("truncate", "false")
+        .foreachBatch(print_batch)
         .option("checkpointLocation", paths.checkpoint("segments_console"))
         .trigger(availableNow=True)
         .start()
@@ -138,7 +142,7 @@ def alerts_job(
     def show_and_store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.show(print_rows, truncate=False)
+            print_batch(batch, batch_id)
             store(batch, batch_id)
         finally:
             batch.unpersist()
@@ -158,7 +162,7 @@ def alerts_job(
     return spark.read.parquet(paths.table("alerts")).drop("batch_id")
 
 
-def segments_to_tables(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def segments_to_tables(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Segments and city figures, each appended per batch to its own table.
 
     Both queries start before either is awaited; each has its own checkpoint.
@@ -185,7 +189,7 @@ def segments_to_tables(spark: SparkSession, source_dir: str, work_dir: str, file
 
 
 def archive_messages(
-    spark: SparkSession, source_dir: str, work_dir: str, fmt: str = "parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, fmt: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Parsed messages appended to files of the given format, restartable."""
     paths = StreamPaths(work_dir)
@@ -199,14 +203,14 @@ def archive_messages(
     return reader.load(paths.table("archive"))
 
 
-def spool_lines_stream(spark: SparkSession, spool_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def spool_lines_stream(spark: SparkSession, spool_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of the files dropped into ``spool_dir``, tagged with path and arrival time."""
     paths = StreamPaths(work_dir)
     _append_files(read_spool(spark, spool_dir, files_per_batch), paths.table("spool"), paths.checkpoint("spool"))
     return spark.read.parquet(paths.table("spool"))
 
 
-def spool_customers_stream(spark: SparkSession, spool_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def spool_customers_stream(spark: SparkSession, spool_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Typed customer rows of the CSV files dropped into ``spool_dir``, appended to files."""
     paths = StreamPaths(work_dir)
     rows = read_spool_csv(spark, spool_dir, files_per_batch)
@@ -214,7 +218,7 @@ def spool_customers_stream(spark: SparkSession, spool_dir: str, work_dir: str, f
     return spark.read.parquet(paths.table("spool_customers"))
 
 
-def features_stream(spark: SparkSession, source_dir: str, model_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def features_stream(spark: SparkSession, source_dir: str, model_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Complete messages with the saved preprocessing model applied."""
     from shoplens.ml.features import load_pipeline
 
@@ -231,7 +235,7 @@ def anomaly_alerts(
     model_dir: str,
     forest_dir: str,
     work_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Messages flagged by the saved preprocessing and forest; empty batches are skipped."""
     from shoplens.ml.features import load_pipeline
@@ -259,7 +263,7 @@ def anomaly_alerts(
 
 
 def batched_reports(
-    spark: SparkSession, source_dir: str, work_dir: str, size: int = 10, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, size: int = 10, files_per_batch: int | None = None
 ) -> DataFrame:
     """Reports per count batch of ``size`` messages, written to four tables.
 
@@ -282,7 +286,7 @@ def land_spool(
     work_dir: str,
     schema: str = "file_path string, line_no int, line string, arrival_ts timestamp_ntz",
     max_records: int = 5000,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land raw lines in folders by day (``yy-MM-dd``) and ten-minute bucket (``HHmm``).
 

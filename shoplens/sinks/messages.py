@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplens.functions.messages import csv_line
-from shoplens.schema import CUSTOMER_COLUMNS
+from shoplens.functions.messages import csv_line, plain_number
+from shoplens.schema import CUSTOMER_FIELDS
 
 
 def format_csv_messages(df: DataFrame, keep: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """One standard-CSV text per row of the 11 record fields, as ``value``."""
-    return df.select(*keep, csv_line(list(CUSTOMER_COLUMNS)).alias("value"))
+    fields = [plain_number(n).alias(n) if isinstance(t, T.DoubleType) else F.col(n) for n, t in CUSTOMER_FIELDS]
+    return df.select(*keep, csv_line(fields).alias("value"))
 
 
 def publish_records(df: DataFrame, servers: str, topic: str) -> None:

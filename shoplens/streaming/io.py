@@ -41,7 +41,7 @@ def read_topic(
 
 
 def read_message_files(
-    spark: SparkSession, directory: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, directory: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Messages landed as Parquet files in a folder, read as a stream."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
@@ -50,7 +50,7 @@ def read_message_files(
     return reader.parquet(directory)
 
 
-def read_spool(spark: SparkSession, directory: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_spool(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each new file of the folder line by line, with its path and arrival time.
 
     Line ends (``\\n`` or ``\\r\\n``) are removed; blank lines are kept.
@@ -66,7 +66,7 @@ def read_spool(spark: SparkSession, directory: str, max_files_per_trigger: int |
     )
 
 
-def read_spool_csv(spark: SparkSession, directory: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_spool_csv(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Customer CSV files dropped into a folder, read as a stream of typed rows.
 
     The fixed customer schema is applied by position and each file's header
@@ -87,7 +87,7 @@ def read_spool_csv(spark: SparkSession, directory: str, max_files_per_trigger: i
     return rows.select(F.col("_metadata.file_path").alias("file_path"), *CUSTOMER_COLUMNS)
 
 
-def read_spool_rows(spark: SparkSession, directory: str, schema: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_spool_rows(spark: SparkSession, directory: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Already-split spool rows landed as Parquet files, read as a stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.customer import MONEY_SUM_TYPE, age_group, exact_sum, finite, is_at_risk
+from shoplens.functions.customer import add_money, age_group, exact_sum, finite, is_at_risk, money_sums
 from shoplens.functions.messages import csv_message_fields
 from shoplens.ml.features import as_array
 from shoplens.ml.forest import Forest, score_anomalies
@@ -87,12 +87,14 @@ def batched_segment_parts(parsed: DataFrame, size: int = 10) -> DataFrame:
     A count batch can straddle micro-batches (and a redelivery can arrive
     later), so each micro-batch stores sums and counts, which merge exactly.
     """
+    spend_sum, spend_beyond = money_sums("total_spend")
     return (
         parsed.withColumn("batch_no", batch_number(size))
         .withColumn("age_group", age_group())
         .groupBy("msg_partition", "batch_no", *SEGMENT_KEYS)
         .agg(
-            F.sum(finite("total_spend").try_cast(MONEY_SUM_TYPE)).alias("spend_sum"),
+            spend_sum.alias("spend_sum"),
+            spend_beyond.alias("spend_beyond"),
             F.count(finite("total_spend")).alias("spend_n"),
             F.sum("items_purchased").cast("bigint").alias("items_sum"),
         )
@@ -100,11 +102,13 @@ def batched_segment_parts(parsed: DataFrame, size: int = 10) -> DataFrame:
 
 
 def batched_city_parts(parsed: DataFrame, size: int = 10) -> DataFrame:
+    spend_sum, spend_beyond = money_sums("total_spend")
     return (
         parsed.withColumn("batch_no", batch_number(size))
         .groupBy("msg_partition", "batch_no", "city")
         .agg(
-            F.sum(finite("total_spend").try_cast(MONEY_SUM_TYPE)).alias("spend_sum"),
+            spend_sum.alias("spend_sum"),
+            spend_beyond.alias("spend_beyond"),
             F.count(finite("total_spend")).alias("spend_n"),
             F.sum("items_purchased").cast("bigint").alias("items_sum"),
         )
@@ -114,6 +118,8 @@ def batched_city_parts(parsed: DataFrame, size: int = 10) -> DataFrame:
 def merge_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Combine stored sums into mean spend and total items per key."""
     return parts.groupBy(*keys).agg(
-        F.try_divide(F.sum("spend_sum"), F.sum("spend_n")).cast("double").alias("avg_total_spend"),
+        F.when(F.sum("spend_beyond").isNull(), F.try_divide(F.sum("spend_sum"), F.sum("spend_n")).cast("double"))
+        .otherwise(F.try_divide(add_money(F.sum("spend_sum"), F.sum("spend_beyond")), F.sum("spend_n")))
+        .alias("avg_total_spend"),
         F.sum("items_sum").cast("bigint").alias("total_items_purchased"),
     )

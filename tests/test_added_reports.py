@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from conftest import rows_of
+from comparison import rows_of
 from pyspark.sql import functions as F
 from test_graph import LINES, _brute_edges, _tx
 

@@ -1,7 +1,7 @@
 import json
 import math
 
-from conftest import rows_of
+from comparison import rows_of
 from customer_rows import shopper_frame
 from pyspark.sql import functions as F
 

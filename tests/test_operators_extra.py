@@ -1,7 +1,7 @@
 """Preview, membership codes, the 360 join, message decoding, PCA and stream sinks."""
 
 import numpy as np
-from conftest import rows_of
+from comparison import rows_of
 from customer_rows import ROWS, shopper_frame
 from pyspark.sql import functions as F
 

@@ -1,6 +1,6 @@
 import math
 
-from conftest import rows_of
+from comparison import rows_of
 from customer_rows import ROWS, shopper_frame
 from pyspark.sql import functions as F
 
@@ -66,12 +66,16 @@ def test_rank_is_a_permutation_in_order(spark):
     assert [r.customer_id for r in ranked] == [7, 1, 8, 4, 2, 3, 7, 6, 6, 5]
 
 
-def test_rank_plan_has_no_single_partition_exchange(spark):
-    df = spark.range(1000).select(F.col("id").alias("customer_id"), (F.col("id") % 7).cast("double").alias("total_spend"), F.lit(1).alias("items_purchased"))
-    plan = rank_customers(df)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0] or "rangepartitioning" in plan.lower()
-    ranks = [r["rank"] for r in rank_customers(df).collect()]
-    assert sorted(ranks) == list(range(1, 1001))
+def test_ranks_are_complete_without_exchange_reuse(spark):
+    df = spark.range(600_000).select(
+        F.col("id").alias("customer_id"), (F.col("id") % 7919).cast("double").alias("total_spend"), F.lit(1).alias("items_purchased")
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = rank_customers(df).agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (1, 600_000, 600_000)
 
 
 def test_top_spenders(spark):

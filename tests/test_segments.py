@@ -1,4 +1,4 @@
-from conftest import rows_of
+from comparison import rows_of
 from customer_rows import shopper_frame
 
 from shoplens.operators.cleaning import at_risk_customers, drop_incomplete, young_customer_count

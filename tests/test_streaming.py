@@ -1,7 +1,7 @@
 import os
 import shutil
 
-from conftest import rows_of
+from comparison import rows_of
 
 from shoplens.operators.segments import customer_segments
 from shoplens.plans import streams
