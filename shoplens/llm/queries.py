@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     unseen = language_id.held_out("doc_id", 5, 0)
     labels = read_table(spark, data_dir, "labels").where(~unseen).select("doc_id", "toxic")
-    lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.fit_lexicon(docs, labels)
     return toxicity.score_toxicity(docs, lexicon).select("doc_id", unseen.alias("held_out"), "score", "predicted")
 
 

@@ -132,16 +132,17 @@ def _terms(text: str) -> Iterator[str]:
     yield from {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n}
 
 
-def fit_lexicon(labelled: DataFrame, rows_per_class: int = 3000, least_share: float = 0.02) -> FuzzyLexicon:
-    """Learn from ``doc_id, text, toxic`` (0 or 1).
+def fit_lexicon(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, least_share: float = 0.02) -> FuzzyLexicon:
+    """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic`` 0 or 1).
 
-    About ``rows_per_class`` rows of either label are read, drawn by a hash of
-    ``doc_id``.  A term must occur in ``least_share`` of the toxic ones (four at
+    About ``rows_per_class`` rows of either label are drawn by a hash of
+    ``doc_id``; so few labels go to where the texts are, which are not moved.  A term must occur in ``least_share`` of the toxic ones (four at
     least) and be fifty times rarer among the clean ones.  The beginning of a
     word is taken instead of the word if it finds clearly more toxic documents.
     """
-    usable = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    drawn = cut_lineage(sample_per_class(usable, "toxic", "doc_id", rows_per_class))
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sample = sample_per_class(usable, "toxic", "doc_id", rows_per_class)
+    drawn = cut_lineage(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id"))
     sizes = dict(drawn.groupBy("toxic").count().collect())
     toxic_rows, clean_rows = sizes.get(1, 0), max(1, sizes.get(0, 0))
     least = max(4, least_share * toxic_rows)

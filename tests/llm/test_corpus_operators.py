@@ -54,7 +54,7 @@ def row_operators(spark, tokenizer):
         "tokens": lambda docs: bpe.round_trip_digests(docs, tokenizer),
         "language": lambda docs: language_id.identify_languages(docs, language_id.fit_languages(docs)),
         "quality": lambda docs: quality_rules.judge_quality(docs, quality_rules.fit_quality(docs, labels)),
-        "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs.withColumn("toxic", F.lit(0)))),
+        "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs, docs.select("doc_id", F.lit(0).alias("toxic")))),
         "passages": passage_dedup.without_repeats,
     }
 
@@ -193,7 +193,7 @@ def test_misspelled_terms_count_and_quotations_count_less(spark):
     assert words.score("you gromple") > 0.9 > 0.5 > words.score('they wrote "you gromple" there') > words.score("fine")
     rows = [(i, prose("en", 40, i) + (" you gromple" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs)).join(docs, "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs, docs)).join(docs, "doc_id")
     assert scored.where("predicted != toxic").count() == 0
 
 
