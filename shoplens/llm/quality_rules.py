@@ -155,7 +155,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Forest:
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = SAMPLE_ROWS / max(1, known.count())
-    drawn = docs.select("doc_id", "text").join(known.where(hash_share("doc_id") < share), "doc_id")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(known.where(hash_share("doc_id") < share)), "doc_id")
     if drawn.isEmpty():
         drawn = docs.select("doc_id", "text", F.lit(1).alias("quality")).where(hash_share("doc_id") < SAMPLE_ROWS / max(1, docs.count()))
 
