@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,7 +259,10 @@ def anomaly_alerts(
     )
     try:
         return spark.read.parquet(paths.table("anomalies")).drop("batch_id")
-    except Exception:
+    except AnalysisException as error:
+        # Without a flagged message there is no table yet; any other error is one.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "msg_partition int, msg_offset bigint, customer_id bigint, score double")
 
 
