@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.customer import age_group, customer_value, finite, satisfaction_score
+from shoplens.functions.customer import age_group, customer_value, satisfaction_score
 from shoplens.ml.clustering import cluster_by_spend
 from shoplens.operators.cleaning import (
     at_risk_customers,
