@@ -69,6 +69,18 @@ def split_fields(text: Column, n: int) -> list[Column]:
     return [F.try_element_at(parts, F.lit(i + 1)) for i in range(n)]
 
 
+def csv_fields(line: str | Column) -> Column:
+    """All fields of one CSV line as an array of text, however many there are.
+
+    Fields may be double-quoted, with inner quotes doubled; the quotes are removed.
+    """
+    # With a comma in front, every match holds at least that comma, so none is empty.
+    found = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), F.lit(1))
+    return F.transform(
+        found, lambda f: F.when(f.rlike(r'(?s)^".*"\z'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    )
+
+
 def csv_message_fields(value: str | Column = "value", strip_cr: bool = True) -> list[Column]:
     """The eleven typed shopper fields of a raw CSV message, aliased by name."""
     text = decode_utf8(value)

@@ -8,8 +8,11 @@ mapped back to the label text.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.ml.features import assemble_features, index_strings, scale_features
 
 LABEL = "satisfaction_level"
+MODELS_AT_ONCE = 5
 CLASSIFIER_CATEGORICAL = ["gender", "city", "membership_type"]
 CLASSIFIER_FEATURES = [
     "age",
@@ -32,9 +36,10 @@ CLASSIFIER_FEATURES = [
 ]
 
 
-def classifier_pipeline(scale: bool = True, max_iter: int = 100) -> Pipeline:
+def classifier_pipeline(scale: bool = True, max_iter: int = 100, classifier: Estimator | None = None) -> Pipeline:
+    """Preprocessing and a classifier, by default multinomial logistic regression."""
     label_indexer = StringIndexer(
-        inputCol=LABEL, outputCol="label", stringOrderType="frequencyDesc", handleInvalid="keep"
+        inputCol=LABEL, outputCol="label", stringOrderType="frequencyDesc", handleInvalid="error"
     )
     stages = [
         index_strings(CLASSIFIER_CATEGORICAL, invalid="keep"),
@@ -42,14 +47,14 @@ def classifier_pipeline(scale: bool = True, max_iter: int = 100) -> Pipeline:
     ]
     if scale:
         stages.append(scale_features("raw_features", "features"))
-    lr = LogisticRegression(
+    classifier = classifier or LogisticRegression(
         featuresCol="features" if scale else "raw_features",
         labelCol="label",
         family="multinomial",
         regParam=0.0,
         maxIter=max_iter,
     )
-    return Pipeline(stages=[*stages, label_indexer, lr])
+    return Pipeline(stages=[*stages, label_indexer, classifier])
 
 
 def fit_classifier(train: DataFrame, scale: bool = True) -> PipelineModel:
@@ -58,10 +63,14 @@ def fit_classifier(train: DataFrame, scale: bool = True) -> PipelineModel:
 
 
 def predict_satisfaction(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted``: the class text of the model's prediction."""
+    """Add ``predicted``: the class text of the model's prediction.
+
+    The label is hidden from the model, so rows of a class that it never saw are predicted too.
+    """
     labels = model.stages[-2].labels
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return to_text.transform(model.transform(rows))
+    hidden = rows.withColumnRenamed(LABEL, "_truth")
+    return to_text.transform(model.transform(hidden)).withColumnRenamed("_truth", LABEL)
 
 
 def accuracy(predictions: DataFrame, label: str = LABEL, predicted: str = "predicted") -> DataFrame:
@@ -104,3 +113,43 @@ def confusion_matrix(
     return grid.join(counts, ["label", "predicted"], "left").select(
         "label", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
+
+
+def candidate_classifiers(seed: int = 42) -> dict[str, Estimator]:
+    """The kinds of classifier to choose from, by name."""
+    columns = {"featuresCol": "features", "labelCol": "label"}
+    return {
+        "logistic_regression": LogisticRegression(family="multinomial", maxIter=50, **columns),
+        "decision_tree": DecisionTreeClassifier(maxDepth=8, seed=seed, **columns),
+        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=8, seed=seed, **columns),
+    }
+
+
+def cross_validate(rows: DataFrame, candidates: dict[str, Estimator], folds: int = 5, seed: int = 42) -> DataFrame:
+    """Rows predicted, and the share predicted correctly, for each of ``candidates``; the best is ``chosen``.
+
+    All rows of a customer are in one fold, so no model predicts a customer that it
+    was trained on.  Of equally accurate candidates the first is chosen.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(folds))
+    dealt = rows.withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def count_right(task: tuple[int, str]) -> int:
+        held_out, name = task
+        model = classifier_pipeline(classifier=candidates[name]).fit(dealt.where(F.col("fold") != held_out))
+        predicted = predict_satisfaction(model, dealt.where(F.col("fold") == held_out))
+        return predicted.where(F.col(LABEL) == F.col("predicted")).count()
+
+    right = dict.fromkeys(candidates, 0)
+    try:
+        total = dealt.count()
+        tasks = [(r[0], name) for r in dealt.select("fold").distinct().collect() for name in candidates]
+        # Each fit is a chain of short jobs, so several run side by side.
+        with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
+            for (_, name), n in zip(tasks, pool.map(inheritable_thread_target(rows.sparkSession)(count_right), tasks)):
+                right[name] += n
+    finally:
+        dealt.unpersist()
+    best = max(right, key=right.get)
+    table = [(name, total, n / total if total else None, name == best) for name, n in right.items()]
+    return rows.sparkSession.createDataFrame(table, "model string, n_rows bigint, accuracy double, chosen boolean")

@@ -8,8 +8,9 @@ stacked with ``unpivot`` so one row describes one column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,3 +251,23 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence | None = None) -> Dat
     partition keeps its best ``n`` rows and only those are merged.
     """
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def correlations(df: DataFrame, attributes: dict[str, Column]) -> DataFrame:
+    """Pearson's coefficient of every pair of ``attributes`` over the rows that have both.
+
+    Null, NaN and infinite values are missing.  The coefficient is null with fewer
+    than two such rows, or if either attribute is constant in them.  One pass over
+    the rows serves all pairs.
+    """
+    numbers = {n: c.cast("double") for n, c in sorted(attributes.items())}
+    rows = df.select(*[F.when(F.abs(c) < float("inf"), c).alias(n) for n, c in numbers.items()])
+
+    def measures(a: str, b: str) -> Column:
+        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        found = F.try_divide(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x)), F.stddev_pop(y))
+        within = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
+        return F.struct(F.lit(a).alias("attribute_a"), F.lit(b).alias("attribute_b"), F.count(x).alias("n_rows"), within.alias("correlation"))
+
+    return rows.agg(F.array(*[measures(a, b) for a, b in combinations(numbers, 2)]).alias("pairs")).select(F.inline("pairs"))

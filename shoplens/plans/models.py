@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from shoplens.ml.classification import (
     LABEL,
     accuracy,
+    candidate_classifiers,
+    classifier_pipeline,
     confusion_matrix,
+    cross_validate,
     fit_classifier,
     predict_satisfaction,
 )
@@ -137,6 +140,15 @@ def cluster_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumnRenamed("prediction", "cluster")
 
 
+def highest_spending_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer row of the k-means cluster with the highest mean spend, as a target group."""
+    assigned, _ = cluster_customers(shoppers(spark, data_dir), 4, SEED)
+    means = assigned.groupBy("prediction").agg(F.avg("total_spend").alias("mean"))
+    top = means.agg(F.max_by("prediction", "mean")).first()[0]
+    columns = ["customer_id", "city", "membership_type", "total_spend", "items_purchased"]
+    return assigned.where(F.col("prediction") == F.lit(top)).select(*columns)
+
+
 @dataclass
 class Classified:
     predictions: DataFrame
@@ -176,6 +188,20 @@ def satisfaction_classifier_job(spark: SparkSession, data_dir: str, out_dir: str
     return preds.select("customer_id", F.col(LABEL).alias("label"), "predicted")
 
 
+def satisfaction_model_choice(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of three kinds of classifier.
+
+    The most accurate kind is trained on all complete rows and saved to ``model_dir``.
+    """
+    rows = complete_rows(spark, data_dir)
+    candidates = candidate_classifiers(SEED)
+    report = cross_validate(rows, candidates, folds=5, seed=SEED)
+    chosen = report.where("chosen").first()["model"]
+    path = model_dir or f"{new_work_dir(spark, 'satisfaction-model')}/model"
+    save_pipeline(classifier_pipeline(classifier=candidates[chosen]).fit(rows), path)
+    return report
+
+
 @dataclass
 class AnomalyModels:
     preprocessing: PipelineModel
