@@ -111,3 +111,41 @@ FROM spool_lines
 STREAM_READ_SPOOL_SQL = """
 SELECT file_path, regexp_replace(line, '\\r$', '') AS line FROM spool_lines
 """
+
+HOURLY_CITIES_SQL = f"""
+SELECT date_trunc('hour', msg_ts) AS hour_start, city, count(*) AS n_messages, {_MEAN_SPEND} AS avg_total_spend,
+  count(*) FILTER (days_since_last_purchase > 30 AND satisfaction_level = 'Unsatisfied') AS n_alerts
+FROM (SELECT DISTINCT p.*, m.msg_ts FROM ({PARSED_MESSAGES_SQL}) p JOIN shopper_messages m USING (msg_partition, msg_offset))
+GROUP BY 1, 2
+"""
+
+_JSON_KINDS = {"BIGINT": ["BIGINT", "UBIGINT"], "INTEGER": ["BIGINT", "UBIGINT"], "DOUBLE": ["BIGINT", "UBIGINT", "DOUBLE"], "VARCHAR": ["VARCHAR"], "BOOLEAN": ["BOOLEAN"]}
+_RECORD = {
+    "customer_id": "BIGINT", "gender": "VARCHAR", "age": "INTEGER", "city": "VARCHAR", "membership_type": "VARCHAR",
+    "total_spend": "DOUBLE", "items_purchased": "INTEGER", "average_rating": "DOUBLE", "discount_applied": "BOOLEAN",
+    "days_since_last_purchase": "INTEGER", "satisfaction_level": "VARCHAR",
+}
+_FROM_JSON = ", ".join(
+    f"CASE WHEN json_type(text, '$.{n}') IN {tuple(_JSON_KINDS[t] * 2)} THEN TRY_CAST(json_extract_string(text, '$.{n}') AS {t}) END AS {n}"
+    for n, t in _RECORD.items()
+)
+
+MESSAGE_INTAKE_SQL = f"""
+WITH messages AS (
+  SELECT DISTINCT msg_partition, msg_offset, decode(value) AS text FROM shopper_messages),
+sorted AS (
+  SELECT *, CASE WHEN text IS NULL OR trim(text, E' \\t\\r\\n') = '' THEN 'empty'
+    WHEN ltrim(text, E' \\t\\r\\n') LIKE '{{%' THEN CASE WHEN json_valid(text) THEN 'json' ELSE 'malformed' END
+    WHEN len(string_split(text, ',')) <> 11 THEN 'malformed' ELSE 'csv' END AS kind
+  FROM messages),
+fields AS (
+  SELECT msg_partition, msg_offset, {_FROM_JSON} FROM (SELECT * FROM sorted WHERE kind = 'json')
+  UNION ALL SELECT DISTINCT p.* FROM ({PARSED_MESSAGES_SQL}) p JOIN sorted USING (msg_partition, msg_offset) WHERE kind = 'csv'),
+complete AS (
+  SELECT * FROM fields WHERE COLUMNS(*) IS NOT NULL
+    AND trim(gender) <> '' AND trim(city) <> '' AND trim(membership_type) <> '' AND trim(satisfaction_level) <> '')
+SELECT msg_partition, msg_offset,
+  CASE WHEN kind IN ('empty', 'malformed') THEN kind WHEN customer_id IS NULL THEN 'invalid' ELSE 'ok' END AS status,
+  {", ".join(_RECORD)}
+FROM sorted LEFT JOIN complete USING (msg_partition, msg_offset)
+"""

@@ -11,14 +11,15 @@ rows, so nothing is counted twice.  On a broker the same operators run on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.schema import SEGMENT_KEYS
+from shoplens.operators.messages import checked_messages
+from shoplens.schema import CUSTOMER_DDL, SEGMENT_KEYS
 from shoplens.streaming.io import (
     batch_table_writer,
     latest_per_key,
@@ -38,10 +39,12 @@ from shoplens.streaming.reports import (
     stream_customer_metrics,
     stream_customer_segments,
     stream_features,
+    stream_hourly_cities,
 )
 from shoplens.streaming.sinks import REPORT_TABLES, archive_stream, await_query, fan_out_reports, land_events
 
 SEGMENT_VALUES = ["avg_total_spend", "total_items_purchased"]
+HOURLY_VALUES = ["n_messages", "avg_total_spend", "n_alerts"]
 METRIC_VALUES = ["total_spend", "total_items_purchased", "avg_rating", "n_messages"]
 
 
@@ -117,6 +120,21 @@ def print_batch(batch: DataFrame, batch_id: int) -> None:
         print(*row, sep=", ")
 
 
+def printing_writer(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that prints each batch and keeps it in ``table``."""
+    store = batch_table_writer(table)
+
+    def show_and_store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            print_batch(batch, batch_id)
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return show_and_store
+
+
 def alerts_job(
     spark: SparkSession,
     source_dir: str,
@@ -138,20 +156,10 @@ def alerts_job(
         .trigger(availableNow=True)
         .start()
     )
-    store = batch_table_writer(paths.table("alerts"))
-
-    def show_and_store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            print_batch(batch, batch_id)
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     alerts = (
         stream_at_risk(parsed, keep=tuple(MESSAGE_KEYS))
         .writeStream.outputMode("append")
-        .foreachBatch(show_and_store)
+        .foreachBatch(printing_writer(paths.table("alerts")))
         .option("checkpointLocation", paths.checkpoint("alerts"))
         .trigger(availableNow=True)
         .start()
@@ -163,6 +171,39 @@ def alerts_job(
     return spark.read.parquet(paths.table("alerts")).drop("batch_id")
 
 
+def hourly_city_report(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Figures per city and hour of logging; the rows that each batch changes are printed."""
+    paths = StreamPaths(work_dir)
+    hourly = stream_hourly_cities(read_message_files(spark, source_dir, files_per_batch))
+    writer = hourly.writeStream.outputMode("update").foreachBatch(printing_writer(paths.table("hourly_cities")))
+    run_available(writer, paths.checkpoint("hourly_cities"))
+    return _state(spark, paths.table("hourly_cities"), ["hour_start", "city"], HOURLY_VALUES)
+
+
+def message_intake(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each message taken in once: complete records to ``customers``, all others to ``quarantine``.
+
+    Quarantined messages keep their raw value, with the status that tells why.
+    Returns the status and the fields of every message.
+    """
+    paths = StreamPaths(work_dir)
+    messages = read_message_files(spark, source_dir, files_per_batch).dropDuplicates(MESSAGE_KEYS)
+    accept, reject = batch_table_writer(paths.table("customers")), batch_table_writer(paths.table("quarantine"))
+
+    def divide(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            accept(batch.where("status = 'ok'").drop("value"), batch_id)
+            reject(batch.where("status != 'ok'").select(*MESSAGE_KEYS, "value", "status"), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(checked_messages(messages).writeStream.outputMode("append").foreachBatch(divide), paths.checkpoint("intake"))
+    schema = f"msg_partition int, msg_offset bigint, status string, {CUSTOMER_DDL}"
+    tables = [spark.read.schema(schema).parquet(paths.table(name)) for name in ("customers", "quarantine")]
+    return tables[0].unionByName(tables[1]).drop("batch_id")
+
+
 def segments_to_tables(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Segments and city figures, each appended per batch to its own table.
 

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.customer import add_money, age_group, exact_sum, finite, is_at_risk, money_sums
+from shoplens.functions.customer import add_money, age_group, exact_mean, exact_sum, finite, is_at_risk, money_sums
 from shoplens.functions.messages import csv_message_fields
 from shoplens.ml.features import as_array
 from shoplens.ml.forest import Forest, score_anomalies
@@ -57,6 +57,20 @@ def stream_customer_metrics(parsed: DataFrame) -> DataFrame:
     )
 
 
+def stream_hourly_cities(stream: DataFrame) -> DataFrame:
+    """Messages, mean spend and at-risk alerts per city and hour of logging (output mode ``update``).
+
+    Redelivered messages count once.  There is no watermark, because a message
+    counts in its hour however late it arrives.
+    """
+    parsed = parse_stream(stream.dropDuplicates(MESSAGE_KEYS), keep=("msg_ts",))
+    return parsed.groupBy(F.date_trunc("hour", "msg_ts").cast("timestamp_ntz").alias("hour_start"), "city").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        exact_mean("total_spend").alias("avg_total_spend"),
+        F.count_if(is_at_risk()).alias("n_alerts"),
+    )
+
+
 def complete_messages(parsed: DataFrame) -> DataFrame:
     """Messages with every record field present (and no NaN)."""
     return parsed.na.drop(how="any", subset=CUSTOMER_COLUMNS)
