@@ -1,8 +1,9 @@
 """Passages that repeat across documents, found by MinHash bands.
 
 A repeated passage often stands in the middle of other text, so a paragraph here
-is the ``PARAGRAPH`` words that follow the start of a sentence or line.  Its
-five-word shingles are reduced to minimum hashes, and bands of these bring
+is the ``PARAGRAPH`` words that follow the start of a sentence or line, or in long
+sentences the shingle with the least hash nearby.  So two documents that share
+``SHARED`` words in a row always have an equal paragraph in them.  Its five-word shingles are reduced to minimum hashes, and bands of these bring
 similar paragraphs together.  Within a band, equal paragraphs stand next to each
 other in sorted order, as one run; the first document of a run keeps the text.
 Neighbouring runs are compared by the exact Jaccard similarity of their shingles.
@@ -26,6 +27,8 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.rows import cut_lineage, map_rows
 
 PARAGRAPH = 32
+#: Words in a row that two documents cannot share without sharing a paragraph.
+SHARED = 50
 SHINGLE = 5
 SIMILAR = 0.8
 #: Hashes in a band.  Two paragraphs of similarity s share a band of two with chance s * s.
@@ -56,7 +59,15 @@ class Passages:
         signs = np.frombuffer(self.line, np.uint8)
         closing = np.searchsorted(self.ends, np.flatnonzero((signs == ord(".")) | (signs == ord("?"))), "right") + 1
         starts = np.unique(np.concatenate([np.cumsum([0] + [len(line) for line in lines[:-1]]), closing]))
-        self.starts = starts[starts <= self.size - PARAGRAPH]
+        starts = starts[starts <= self.size - PARAGRAPH]
+        self.shingles = self.hashes(np.arange(self.size - SHINGLE + 1), SHINGLE)
+        rank = self.shingles[: self.size - PARAGRAPH + 1].copy()
+        rank[starts] = 0
+        near = SHARED - PARAGRAPH
+        if len(rank) >= near:
+            least = np.lib.stride_tricks.sliding_window_view(rank, near).argmin(axis=1)
+            starts = np.union1d(starts, least + np.arange(len(least)))
+        self.starts, self.opens_sentence = starts, rank[starts] == 0
 
     def hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
         """Hashes of the ``width`` words from each of ``starts``."""
@@ -64,17 +75,13 @@ class Passages:
         spans = zip(self.begins[starts].tolist(), self.ends[starts + width - 1].tolist())
         return np.array([digest(line[a:b]) for a, b in spans], np.uint64)
 
-    def shingles(self) -> np.ndarray:
-        return self.hashes(np.arange(self.size - SHINGLE + 1), SHINGLE)
 
-
-def band_keys(passages: Passages, bands: int) -> np.ndarray:
+def band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray:
     """One key per paragraph and band; paragraphs that agree on all hashes of a band share its key."""
-    shingles = passages.shingles()
-    keys = np.zeros((len(passages.starts), bands), np.uint64)
+    keys = np.zeros((len(starts), bands), np.uint64)
     for k in range(bands * BAND_ROWS):
         mixed = shingles * MIXERS[k]
-        least = np.lib.stride_tricks.sliding_window_view(mixed, PARAGRAPH - SHINGLE + 1)[passages.starts].min(axis=1)
+        least = np.lib.stride_tricks.sliding_window_view(mixed, PARAGRAPH - SHINGLE + 1)[starts].min(axis=1)
         keys[:, k // BAND_ROWS] = (keys[:, k // BAND_ROWS] ^ least) * MIXERS[-1 - k // BAND_ROWS]
     return keys
 
@@ -98,10 +105,12 @@ def _paragraph_rows(bands: int):
                     continue
                 content = passages.hashes(passages.starts, PARAGRAPH).view(np.int64)
                 first, last = _looped(content, passages.starts)
-                keys = band_keys(passages, bands)[first].view(np.int64)
-                span = (passages.starts[first] << 32) + passages.starts[last]
-                each = [content[first], np.full(len(first), doc_id), span]
-                columns = [keys.ravel(), *(c.repeat(bands) for c in each)]
+                opens, starts = passages.opens_sentence[first], passages.starts[first]
+                span = (starts << 32) + passages.starts[last]
+                # Starts within a sentence are there for equal passages, so their content is their only key.
+                keys = np.concatenate([band_keys(passages.shingles, starts[opens], bands).view(np.int64).ravel(), content[first][~opens]])
+                rows = np.concatenate([np.flatnonzero(opens).repeat(bands), np.flatnonzero(~opens)])
+                columns = [keys, content[first][rows], np.full(len(rows), doc_id), span[rows]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id", "span"])
 
     return run
@@ -114,7 +123,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "spans")
 
     def shingle_sets(doc_id: int, text: str, spans: list[int]) -> Iterator[tuple]:
-        shingles = Passages(text).shingles().view(np.int64)
+        shingles = Passages(text).shingles.view(np.int64)
         for span in spans:
             yield doc_id, span, np.unique(shingles[span >> 32 : (span >> 32) + PARAGRAPH - SHINGLE + 1].astype(np.int32))
 

@@ -162,6 +162,15 @@ def test_repeated_passage_is_cut_once(spark):
     assert cut[0] == texts[0] and cut[2] == texts[2] and passage.strip(". ") not in cut[1] and cut[1].startswith(texts[1][:300])
 
 
+def test_fifty_shared_words_are_found_without_any_sentence_start(spark):
+    words = [prose(lang, 2000, seed).replace(".", "").split() for lang, seed in (("en", 5), ("de", 6))]
+    texts = [" ".join(words[0])]
+    texts += [" ".join(words[1][at : at + 37 + at] + words[0][at * 19 : at * 19 + 50] + words[1][-at - 40 :]) for at in range(1, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs).where("component_id = 0").select("doc_id").distinct().collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 40))
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rows = [(i, prose(lang, 30, i), lang) for i, lang in enumerate(sorted(LETTERS) * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
