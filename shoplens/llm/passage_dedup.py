@@ -43,6 +43,16 @@ def bands_needed(similar: float = SIMILAR, rows: int = BAND_ROWS, recall: float
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similar**rows)))
 
 
+def least_within(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 class Passages:
     """Words, shingle hashes and paragraph starts of one text; A-Z count as lower case."""
 
@@ -65,8 +75,9 @@ class Passages:
         rank[starts] = 0
         near = SHARED - PARAGRAPH
         if len(rank) >= near:
-            least = np.lib.stride_tricks.sliding_window_view(rank, near).argmin(axis=1)
-            starts = np.union1d(starts, least + np.arange(len(least)))
+            # A word is a start if it has the least rank of some window around it.
+            around = np.pad(least_within(rank, near), near - 1)
+            starts = np.flatnonzero(rank == ~least_within(~around, near))
         self.starts, self.opens_sentence = starts, rank[starts] == 0
 
     def hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
@@ -75,13 +86,18 @@ class Passages:
         spans = zip(self.begins[starts].tolist(), self.ends[starts + width - 1].tolist())
         return np.array([digest(line[a:b]) for a, b in spans], np.uint64)
 
+    def contents(self) -> np.ndarray:
+        """A hash of each paragraph as a whole, from those of shingles that cover it."""
+        covering = [*range(0, PARAGRAPH - SHINGLE, SHINGLE), PARAGRAPH - SHINGLE]
+        return sum(self.shingles[self.starts + at] * MIXERS[k] for k, at in enumerate(covering)).view(np.int64)
+
 
 def band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray:
     """One key per paragraph and band; paragraphs that agree on all hashes of a band share its key."""
     keys = np.zeros((len(starts), bands), np.uint64)
     for k in range(bands * BAND_ROWS):
         mixed = shingles * MIXERS[k]
-        least = np.lib.stride_tricks.sliding_window_view(mixed, PARAGRAPH - SHINGLE + 1)[starts].min(axis=1)
+        least = least_within(mixed, PARAGRAPH - SHINGLE + 1)[starts]
         keys[:, k // BAND_ROWS] = (keys[:, k // BAND_ROWS] ^ least) * MIXERS[-1 - k // BAND_ROWS]
     return keys
 
@@ -103,7 +119,7 @@ def _paragraph_rows(bands: int):
                 passages = Passages(text)
                 if doc_id is None or not len(passages.starts):
                     continue
-                content = passages.hashes(passages.starts, PARAGRAPH).view(np.int64)
+                content = passages.contents()
                 first, last = _looped(content, passages.starts)
                 opens, starts = passages.opens_sentence[first], passages.starts[first]
                 span = (starts << 32) + passages.starts[last]
