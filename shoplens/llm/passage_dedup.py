@@ -6,11 +6,13 @@ sentences the shingle with the least hash nearby.  So two documents that share
 ``SHARED`` words in a row always have an equal paragraph in them.  Its five-word shingles are reduced to minimum hashes, and bands of these bring
 similar paragraphs together.  Within a band, equal paragraphs stand next to each
 other in sorted order, as one run; the first document of a run keeps the text.
-Neighbouring runs are compared by the exact Jaccard similarity of their shingles.
-The documents that share passages are then gathered into components.
+All distinct paragraphs of a band are compared with each other by the exact
+Jaccard similarity of their shingles.  The documents that share passages are then
+gathered into components.
 
-Each step looks at one row and its neighbour, so no group of copies is ever held
-in memory, and the number of compared pairs stays below the number of rows.
+Copies are one paragraph from the start, so no group of them is ever held in
+memory.  Large bands are compared part by part, in tasks of bounded size, which
+return at most one row a paragraph and not one a pair.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SIMILAR = 0.8
 BAND_ROWS = 2
 #: Least chance that two paragraphs of similarity ``SIMILAR`` meet in some band.
 RECALL = 0.95
+#: Shingles of one band that a task compares with as many others, about.
+CELL = 1 << 14
 MIXERS = np.random.default_rng(11).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -132,60 +136,117 @@ def _paragraph_rows(bands: int):
     return run
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``doc_id, span, other_id, other_span``) whose paragraphs are similar enough."""
-    ends = pairs.select("doc_id", "span").union(pairs.select("other_id", "other_span"))
-    wanted = ends.groupBy("doc_id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("doc_id", "wanted_id")
+def _shingle_sets(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The distinct shingles of each of ``spans`` (``doc_id, span``): ``doc_id, span, shingles``."""
+    wanted = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("doc_id", "wanted_id")
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "spans")
 
-    def shingle_sets(doc_id: int, text: str, spans: list[int]) -> Iterator[tuple]:
-        shingles = Passages(text).shingles.view(np.int64)
+    def sets(doc_id: int, text: str, spans: list[int]) -> Iterator[tuple]:
+        passages = Passages(text)
         for span in spans:
-            yield doc_id, span, np.unique(shingles[span >> 32 : (span >> 32) + PARAGRAPH - SHINGLE + 1].astype(np.int32))
+            if (span >> 32) + PARAGRAPH <= passages.size:
+                shingles = passages.shingles.view(np.int64)[span >> 32 : (span >> 32) + PARAGRAPH - SHINGLE + 1]
+                yield doc_id, span, np.unique(shingles.astype(np.int32))
 
-    sets = cut_lineage(map_rows(texts, shingle_sets, "doc_id long, span long, shingles array<int>"))
-    other = sets.select(F.col("doc_id").alias("other_id"), F.col("span").alias("other_span"), F.col("shingles").alias("others"))
-    common = F.size(F.array_intersect("shingles", "others"))
+    return map_rows(texts, sets, "doc_id long, span long, shingles array<int>").dropDuplicates(["doc_id", "span"])
+
+
+def similar_sets(values: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Compare every set marked in ``left`` with every set marked in ``right``.
+
+    Set ``i`` holds ``values[bounds[i]:bounds[i + 1]]``.  Returns, for each set,
+    the first one similar to it (itself if none comes before), and the first one
+    that steps between similar sets lead to.
+    """
+    sizes = np.diff(bounds)
+    first, group = np.arange(len(sizes)), np.arange(len(sizes))
+    numbers = np.unique(values, return_inverse=True)[1]
+    held = np.zeros(len(numbers), np.int32)
+    for i in np.flatnonzero(left):
+        own = numbers[bounds[i] : bounds[i + 1]]
+        held[own] = 1
+        common = np.add.reduceat(held[numbers], bounds[:-1])
+        held[own] = 0
+        near = np.flatnonzero(right & (common >= SIMILAR * (sizes[i] + sizes - common)))
+        if len(near):
+            first[i] = min(first[i], near[0])
+            first[near] = np.minimum(first[near], i)
+            joined = group[[i, *near]]
+            if (joined != joined[0]).any():
+                group[np.isin(group, joined)] = joined.min()
+    return first, group
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low, high, members in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+            part, doc_id, span = (members.values.field(k).to_numpy() for k in range(3))
+            shingles = members.values.field(3)
+            bounds = shingles.offsets.to_numpy().astype(np.int64)
+            values = shingles.values.to_numpy()[bounds[0] : bounds[-1]]
+            first, group = similar_sets(values, bounds - bounds[0], part == low, part == high)
+            moved = np.flatnonzero((first != np.arange(len(first))) | (group != np.arange(len(first))))
+            columns = [doc_id[moved], span[moved], doc_id[first[moved]], span[first[moved]], doc_id[group[moved]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "span", "other_id", "other_span", "linked_id"])
+
+
+def similar_paragraphs(docs: DataFrame, banded: DataFrame) -> DataFrame:
+    """Compare all paragraphs of each band: ``doc_id, span, other_id, other_span, linked_id``.
+
+    ``banded`` (``key, content, doc_id, span``) has one row for each band and
+    distinct content.  ``other_id`` is the smallest document of the band with a
+    paragraph similar to this one, and ``linked_id`` one that similar paragraphs
+    lead to.  A band with many shingles is divided into parts, and each part
+    meets each other in a task of its own.
+    """
+    sets = cut_lineage(_shingle_sets(docs, banded.select("doc_id", "span").distinct()))
+    sized = sets.select("doc_id", "span", F.size("shingles").alias("size"))
+    parts = banded.join(sized, ["doc_id", "span"]).groupBy("key").agg(F.ceil(F.sum("size") / CELL).alias("parts"))
+    part = F.pmod(F.xxhash64("content"), F.col("parts"))
+    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("part", k).alias("low"), F.greatest("part", k).alias("high")))
     return (
-        pairs.join(sets, ["doc_id", "span"])
-        .join(other, ["other_id", "other_span"])
-        .where(common >= SIMILAR * (F.size("shingles") + F.size("others") - common))
-        .select("doc_id", "span", "other_id", "other_span")
+        banded.join(parts, "key")
+        .withColumn("part", part)
+        .withColumn("cell", F.explode(cells))
+        .join(sets, ["doc_id", "span"])
+        .groupBy("key", "cell")
+        .agg(F.array_sort(F.collect_list(F.struct("doc_id", "span", "part", "shingles"))).alias("members"))
+        .select("cell.low", "cell.high", F.transform("members", lambda m: F.struct(m.part.alias("part"), m.doc_id.alias("doc_id"), m.span.alias("span"), m.shingles.alias("shingles"))).alias("members"))
+        .mapInArrow(_compare_cells, "doc_id long, span long, other_id long, other_span long, linked_id long")
     )
 
 
-def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs that an earlier document has too: ``doc_id, start, last, kept_id``.
+def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paragraphs that an earlier document has too, and links between documents that share some.
 
-    ``start`` counts words from 0; ``last`` is larger where the paragraph goes on
-    in a loop, and is the start of its last round.  ``kept_id`` is a document with
-    a smaller id that holds an equal or similar paragraph.
+    The first table holds ``doc_id, start, last, kept_id``.  ``start`` counts
+    words from 0; ``last`` is larger where the paragraph goes on in a loop, and is
+    the start of its last round.  ``kept_id`` is a document with a smaller id that
+    holds an equal or similar paragraph.  The second holds two ids a row.
     """
     rows = docs.select("doc_id", "text").mapInArrow(
         _paragraph_rows(bands_needed()), "key long, content long, doc_id long, span long"
     )
     run = Window.partitionBy("key", "content").orderBy("doc_id", "span")
-    band = Window.partitionBy("key").orderBy("content", "doc_id", "span")
+    band = Window.partitionBy("key")
     marked = (
         rows.repartition("key")
         .withColumn("first", F.first(F.struct("doc_id", "span")).over(run))
-        .withColumn("before", F.lag(F.struct("content", "first")).over(band))
+        .withColumn("is_shared", F.min("first.doc_id").over(band) != F.max("first.doc_id").over(band))
     )
     copied = F.col("doc_id") != F.col("first.doc_id")
-    beside = (F.col("before.content") != F.col("content")) & (F.col("before.first.doc_id") != F.col("doc_id"))
-    other = F.when(copied, F.col("first")).otherwise(F.col("before.first"))
-    found = cut_lineage(marked.where(copied | beside).select("doc_id", "span", copied.alias("is_copy"), other.alias("other")))
-    found = found.select("doc_id", "span", "is_copy", F.col("other.doc_id").alias("other_id"), F.col("other.span").alias("other_span"))
-    similar = _verified(docs, found.where("not is_copy").drop("is_copy").distinct())
-    later = F.when(F.col("doc_id") > F.col("other_id"), F.col("span")).otherwise(F.col("other_span"))
-    return (
+    leads = F.col("is_shared") & (F.struct("doc_id", "span") == F.col("first"))
+    found = cut_lineage(marked.where(copied | leads).select("key", "content", "doc_id", "span", copied.alias("is_copy"), F.col("first.doc_id").alias("first_id")))
+    similar = cut_lineage(similar_paragraphs(docs, found.where("not is_copy").select("key", "content", "doc_id", "span").distinct()))
+    paragraphs = cut_lineage(
         found.where("is_copy")
-        .select("doc_id", "span", F.col("other_id").alias("kept_id"))
-        .union(similar.select(F.greatest("doc_id", "other_id"), later, F.least("doc_id", "other_id")))
+        .select("doc_id", "span", F.col("first_id").alias("kept_id"))
+        .union(similar.where("other_id < doc_id").select("doc_id", "span", "other_id"))
         .groupBy("doc_id", "span")
         .agg(F.min("kept_id").alias("kept_id"))
         .select("doc_id", F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("last"), "kept_id")
     )
+    return paragraphs, paragraphs.select("doc_id", "kept_id").union(similar.select("doc_id", "linked_id")).distinct()
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -199,8 +260,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     without an id, and repeats within one document.  Rows that repeat an id are
     read as one document.
     """
-    paragraphs = cut_lineage(repeated_paragraphs(docs))
-    components = connected_components(paragraphs.select("doc_id", "kept_id").distinct())
+    paragraphs, links = repeated_paragraphs(docs)
+    components = connected_components(links)
     in_text = Window.partitionBy("doc_id").orderBy("start", "last")
     reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) + PARAGRAPH
     apart = F.coalesce(F.col("start") > reached, F.lit(False)).cast("int")

@@ -171,6 +171,20 @@ def test_fifty_shared_words_are_found_without_any_sentence_start(spark):
     assert sorted(r.doc_id for r in found) == list(range(1, 40))
 
 
+def test_edited_copies_are_found_as_by_brute_force(spark):
+    draw = random.Random(8)
+    passage, words, texts = [f"w{k}" for k in range(32)], [], []
+    for i in range(150):
+        edited = range(3) if draw.random() < 0.5 else range(29, 32)
+        words.append([f"new{i}" if k in edited else w for k, w in enumerate(passage)])
+        texts.append(" ".join([*[f"a{i}x{k}" for k in range(20)], ".", *words[-1], ".", *[f"b{i}x{k}" for k in range(20)]]))
+    sets = [{tuple(w[k : k + 5]) for k in range(28)} for w in words]
+    expected = {i for i in range(150) if any(len(sets[i] & s) >= 0.8 * len(sets[i] | s) for s in sets[:i])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in passage_dedup.repeated_passages(docs).collect()}
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rows = [(i, prose(lang, 30, i), lang) for i, lang in enumerate(sorted(LETTERS) * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
