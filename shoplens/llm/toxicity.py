@@ -112,17 +112,20 @@ class FuzzyLexicon:
             return 0.01
         lowered = text.lower()
         places = list(WORD.finditer(lowered))
-        innocent, quoted = 1.0, 0.0
+        plain = set()
         for k, place in enumerate(places):
-            hit = hits.pop(place[0], None) if place[0] in hits else None
-            if hit:
-                weight = self.weights[hit[0]][hit[1]]
+            if place[0] in hits and place[0] not in plain:
                 before = lowered[places[max(0, k - WINDOW)].start() : place.start()]
                 after = lowered[place.end() : places[min(len(places) - 1, k + WINDOW)].end()]
-                if sum(map(before.count, set(OPENING))) % 2 and any(mark in after for mark in CLOSING):
-                    quoted = max(quoted, QUOTED * weight)
-                else:
-                    innocent *= 1 - weight
+                if not (sum(map(before.count, set(OPENING))) % 2 and any(mark in after for mark in CLOSING)):
+                    plain.add(place[0])
+        innocent, quoted = 1.0, 0.0
+        for word, (term, edits) in hits.items():
+            weight = self.weights[term][edits]
+            if word in plain:
+                innocent *= 1 - weight
+            else:
+                quoted = max(quoted, QUOTED * weight)
         return max(0.01, 1 - innocent, quoted)
 
 

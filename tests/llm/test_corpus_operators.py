@@ -220,6 +220,13 @@ def test_misspelled_terms_count_and_quotations_count_less(spark):
     assert scored.where("predicted != toxic").count() == 0
 
 
+def test_every_use_of_a_term_is_judged():
+    words = toxicity.FuzzyLexicon({"gromple": (0.95, 0.8)})
+    quoted = 'they wrote "you gromple" there'
+    assert words.score(quoted) < 0.5 < 0.9 < words.score(f"{quoted} and {'more ' * 20} you gromple")
+    assert words.score(f"{quoted} and {quoted}") < 0.5
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns
