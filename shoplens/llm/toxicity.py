@@ -4,7 +4,7 @@ The lexicon holds words, and beginnings of words, that labelled toxic documents
 share and clean ones lack.  It is a trie; Levenshtein automata that allow one
 edit in longer words run along it, and both together become one deterministic
 automaton, made state by state as texts need it.  Most words leave it after a
-few letters.  A match counts less where the words around it are a quotation.
+few letters.  A matching word counts less if it only stands in quotations.
 """
 
 from __future__ import annotations
@@ -21,10 +21,33 @@ WORD = re.compile(r"\w+")
 #: Words shorter than this must be spelled exactly.
 EDITED_FROM = 5
 STEM_LENGTHS = range(4, 8)
-#: Words on each side of a match in which quotation marks are looked for, and what a quoted match still counts.
-WINDOW = 8
+#: What a match inside a quotation still counts.
 QUOTED = 0.4
-OPENING, CLOSING = "\"“„«‹", "\"”“»›"
+#: Quotation marks that open, and those that can close them.
+CLOSED_BY = {'"': '"', "“": "”", "„": "“”", "«": "»", "‹": "›", "»": "«", "›": "‹", "”": "”"}
+#: Marks that open some quotations and close others; they open only in front of a word.
+EITHER = "\"»›”"
+MARK = re.compile("[" + "".join(CLOSED_BY) + "]")
+
+
+def quoted_places(text: str) -> bytearray:
+    """For each character of ``text``, 1 if it stands between an opening mark and the one that closes it."""
+    inside = bytearray(len(text))
+    opened: list[tuple[str, int]] = []
+    for found in MARK.finditer(text):
+        mark, at = found[0], found.start()
+        before, after = text[at - 1 : at], text[at + 1 : at + 2]
+        level = next((k for k in range(len(opened) - 1, -1, -1) if mark in CLOSED_BY[opened[k][0]]), None)
+        if level is not None and not (mark == '"' and before.isspace() and after.isalnum()):
+            start = opened[level][1]
+            inside[start:at] = b"\1" * (at - start)
+            del opened[level:]
+        elif mark not in EITHER or (after and not after.isspace() and not before.isalnum()):
+            # A straight mark that opens while another is open shows that the other was never closed.
+            if mark == '"':
+                opened = [o for o in opened if o[0] != mark]
+            opened.append((mark, at))
+    return inside
 
 
 class FuzzyLexicon:
@@ -111,14 +134,8 @@ class FuzzyLexicon:
         if not hits:
             return 0.01
         lowered = text.lower()
-        places = list(WORD.finditer(lowered))
-        plain = set()
-        for k, place in enumerate(places):
-            if place[0] in hits and place[0] not in plain:
-                before = lowered[places[max(0, k - WINDOW)].start() : place.start()]
-                after = lowered[place.end() : places[min(len(places) - 1, k + WINDOW)].end()]
-                if not (sum(map(before.count, set(OPENING))) % 2 and any(mark in after for mark in CLOSING)):
-                    plain.add(place[0])
+        inside = quoted_places(lowered)
+        plain = {place[0] for place in WORD.finditer(lowered) if place[0] in hits and not inside[place.start()]}
         innocent, quoted = 1.0, 0.0
         for word, (term, edits) in hits.items():
             weight = self.weights[term][edits]

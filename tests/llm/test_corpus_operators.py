@@ -227,6 +227,16 @@ def test_every_use_of_a_term_is_judged():
     assert words.score(f"{quoted} and {quoted}") < 0.5
 
 
+def test_only_words_inside_a_quotation_are_quoted():
+    words = toxicity.FuzzyLexicon({"gromple": (0.95, 0.8)})
+    for opening, closing in ("«»", "“”", "‹›", "„“", "»«", '""'):
+        between = f"{opening}one two{closing} you gromple {opening}three{closing}"
+        long_before = f"{opening}{'one ' * 12}two{closing} you gromple {opening}three{closing}"
+        inside = f"{opening}one{closing} and {opening}{'two ' * 12}gromple {'two ' * 12}{closing}"
+        assert words.score(between) > 0.9 and words.score(long_before) > 0.9 and words.score(inside) < 0.5
+    assert words.score('a 5" pipe, you gromple') > 0.9
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns
