@@ -3,8 +3,10 @@
 A repeated passage often stands in the middle of other text, so a paragraph here
 is the ``PARAGRAPH`` words that follow the start of a sentence or line, or in long
 sentences the shingle with the least hash nearby.  So two documents that share
-``SHARED`` words in a row always have an equal paragraph in them.  Its five-word shingles are reduced to minimum hashes, and bands of these bring
-similar paragraphs together.  Within a band, equal paragraphs stand next to each
+``SHARED`` words in a row always have an equal paragraph in them.  Longer lines and
+blocks of lines are paragraphs as a whole, too, so that a copy with a changed word
+in its middle is found.  The five-word shingles of a paragraph are reduced to
+minimum hashes, and bands of these bring similar paragraphs together.  Within a band, equal paragraphs stand next to each
 other in sorted order, as one run; the first document of a run keeps the text.
 All distinct paragraphs of a band are compared with each other by the exact
 Jaccard similarity of their shingles.  The documents that share passages are then
@@ -39,6 +41,8 @@ BAND_ROWS = 2
 RECALL = 0.95
 #: Shingles of one band that a task compares with as many others, about.
 CELL = 1 << 14
+#: A span is its first word, shifted by 32 bits, and its end.
+END = (1 << 32) - 1
 MIXERS = np.random.default_rng(11).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -83,8 +87,21 @@ class Passages:
             around = np.pad(least_within(rank, near), near - 1)
             starts = np.flatnonzero(rank == ~least_within(~around, near))
         self.starts, self.opens_sentence = starts, rank[starts] == 0
+        self.wholes = self.whole_paragraphs(np.fromiter(map(len, lines), np.int64, len(lines)))
 
-    def hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
+    @staticmethod
+    def whole_paragraphs(lengths: np.ndarray) -> np.ndarray:
+        """First and end word of each paragraph of over ``PARAGRAPH`` words, from the words in each line.
+
+        A line of so many words is a paragraph; shorter ones belong together up to a blank line.
+        """
+        alone = (lengths > PARAGRAPH) | (lengths == 0)
+        opens = alone | np.concatenate([[True], alone[:-1]])
+        starts = (np.cumsum(lengths) - lengths)[opens]
+        bounds = np.stack([starts, np.append(starts[1:], lengths.sum())], axis=1)
+        return bounds[bounds[:, 1] - bounds[:, 0] > PARAGRAPH]
+
+    def hashes(self, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
         """Hashes of the ``width`` words from each of ``starts``."""
         line, digest = self.line, xxhash.xxh64_intdigest
         spans = zip(self.begins[starts].tolist(), self.ends[starts + width - 1].tolist())
@@ -96,12 +113,15 @@ class Passages:
         return sum(self.shingles[self.starts + at] * MIXERS[k] for k, at in enumerate(covering)).view(np.int64)
 
 
-def band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray:
+def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: int) -> np.ndarray:
     """One key per paragraph and band; paragraphs that agree on all hashes of a band share its key."""
     keys = np.zeros((len(starts), bands), np.uint64)
+    if not len(starts):
+        return keys
+    bounds = np.stack([starts, ends - SHINGLE + 1], axis=1).ravel()
     for k in range(bands * BAND_ROWS):
-        mixed = shingles * MIXERS[k]
-        least = least_within(mixed, PARAGRAPH - SHINGLE + 1)[starts]
+        mixed = np.append(shingles * MIXERS[k], np.uint64(0))
+        least = np.minimum.reduceat(mixed, bounds)[::2]
         keys[:, k // BAND_ROWS] = (keys[:, k // BAND_ROWS] ^ least) * MIXERS[-1 - k // BAND_ROWS]
     return keys
 
@@ -125,12 +145,19 @@ def _paragraph_rows(bands: int):
                     continue
                 content = passages.contents()
                 first, last = _looped(content, passages.starts)
-                opens, starts = passages.opens_sentence[first], passages.starts[first]
-                span = (starts << 32) + passages.starts[last]
+                content, opens, starts = content[first], passages.opens_sentence[first], passages.starts[first]
+                span = (starts << 32) + passages.starts[last] + PARAGRAPH
                 # Starts within a sentence are there for equal passages, so their content is their only key.
-                keys = np.concatenate([band_keys(passages.shingles, starts[opens], bands).view(np.int64).ravel(), content[first][~opens]])
-                rows = np.concatenate([np.flatnonzero(opens).repeat(bands), np.flatnonzero(~opens)])
-                columns = [keys, content[first][rows], np.full(len(rows), doc_id), span[rows]]
+                similar = band_keys(passages.shingles, starts[opens], starts[opens] + PARAGRAPH, bands)
+                begin, end = passages.wholes.T
+                # Whole paragraphs meet each other only, and not the windows at their own start.
+                whole = band_keys(passages.shingles, begin, end, bands) ^ MIXERS[0]
+                keys = np.concatenate([similar.ravel(), whole.ravel()]).view(np.int64)
+                keys = np.concatenate([keys, content[~opens]])
+                rows = np.concatenate([np.flatnonzero(opens).repeat(bands), (len(span) + np.arange(len(begin))).repeat(bands), np.flatnonzero(~opens)])
+                content = np.concatenate([content, passages.hashes(begin, end - begin).view(np.int64)])
+                span = np.concatenate([span, (begin << 32) + end])
+                columns = [keys, content[rows], np.full(len(rows), doc_id), span[rows]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id", "span"])
 
     return run
@@ -144,8 +171,9 @@ def _shingle_sets(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def sets(doc_id: int, text: str, spans: list[int]) -> Iterator[tuple]:
         passages = Passages(text)
         for span in spans:
-            if (span >> 32) + PARAGRAPH <= passages.size:
-                shingles = passages.shingles.view(np.int64)[span >> 32 : (span >> 32) + PARAGRAPH - SHINGLE + 1]
+            start, end = span >> 32, span & END
+            if end <= passages.size:
+                shingles = passages.shingles.view(np.int64)[start : end - SHINGLE + 1]
                 yield doc_id, span, np.unique(shingles.astype(np.int32))
 
     return map_rows(texts, sets, "doc_id long, span long, shingles array<int>").dropDuplicates(["doc_id", "span"])
@@ -219,9 +247,9 @@ def similar_paragraphs(docs: DataFrame, banded: DataFrame) -> DataFrame:
 def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Paragraphs that an earlier document has too, and links between documents that share some.
 
-    The first table holds ``doc_id, start, last, kept_id``.  ``start`` counts
-    words from 0; ``last`` is larger where the paragraph goes on in a loop, and is
-    the start of its last round.  ``kept_id`` is a document with a smaller id that
+    The first table holds ``doc_id, start, end, kept_id``.  ``start`` counts
+    words from 0; ``end`` is not included, and lies behind the last round where the
+    paragraph goes on in a loop.  ``kept_id`` is a document with a smaller id that
     holds an equal or similar paragraph.  The second holds two ids a row.
     """
     rows = docs.select("doc_id", "text").mapInArrow(
@@ -244,7 +272,7 @@ def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .union(similar.where("other_id < doc_id").select("doc_id", "span", "other_id"))
         .groupBy("doc_id", "span")
         .agg(F.min("kept_id").alias("kept_id"))
-        .select("doc_id", F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("last"), "kept_id")
+        .select("doc_id", F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit(END)).cast("int").alias("end"), "kept_id")
     )
     return paragraphs, paragraphs.select("doc_id", "kept_id").union(similar.select("doc_id", "linked_id")).distinct()
 
@@ -262,8 +290,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     paragraphs, links = repeated_paragraphs(docs)
     components = connected_components(links)
-    in_text = Window.partitionBy("doc_id").orderBy("start", "last")
-    reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) + PARAGRAPH
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(False)).cast("int")
     return (
         paragraphs.withColumn("apart", apart)
@@ -271,7 +299,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "passage")
         .agg(
             F.min("start").alias("first_word"),
-            (F.max("last") + PARAGRAPH).alias("end_word"),
+            F.max("end").alias("end_word"),
             F.min("kept_id").alias("kept_id"),
         )
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id")

@@ -185,6 +185,18 @@ def test_edited_copies_are_found_as_by_brute_force(spark):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+def test_paragraph_with_one_changed_word_is_found(spark):
+    texts = []
+    for i in range(80):
+        paragraph = [f"p{i // 2}x{k}" for k in range(50)]
+        paragraph[25] = f"new{i}"
+        texts.append("\n".join([" ".join(f"a{i}x{k}" for k in range(40)), " ".join(paragraph), " ".join(f"b{i}x{k}" for k in range(40))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs).collect()
+    assert all((r.kept_id, r.first_word, r.end_word) == (r.doc_id - 1, 40, 90) for r in found)
+    assert len(found) >= 0.9 * 40
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rows = [(i, prose(lang, 30, i), lang) for i, lang in enumerate(sorted(LETTERS) * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
