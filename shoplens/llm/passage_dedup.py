@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -33,6 +33,8 @@ from shoplens.llm.rows import cut_lineage, map_rows
 PARAGRAPH = 32
 #: Words in a row that two documents cannot share without sharing a paragraph.
 SHARED = 50
+#: Equal words that can remain on each side of the equal paragraphs of two documents, and one more.
+REACH = SHARED - PARAGRAPH
 SHINGLE = 5
 SIMILAR = 0.8
 #: Hashes in a band.  Two paragraphs of similarity s share a band of two with chance s * s.
@@ -264,17 +266,63 @@ def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     copied = F.col("doc_id") != F.col("first.doc_id")
     leads = F.col("is_shared") & (F.struct("doc_id", "span") == F.col("first"))
-    found = cut_lineage(marked.where(copied | leads).select("key", "content", "doc_id", "span", copied.alias("is_copy"), F.col("first.doc_id").alias("first_id")))
+    found = cut_lineage(marked.where(copied | leads).select("key", "content", "doc_id", "span", copied.alias("is_copy"), "first"))
     similar = cut_lineage(similar_paragraphs(docs, found.where("not is_copy").select("key", "content", "doc_id", "span").distinct()))
     paragraphs = cut_lineage(
         found.where("is_copy")
-        .select("doc_id", "span", F.col("first_id").alias("kept_id"))
-        .union(similar.where("other_id < doc_id").select("doc_id", "span", "other_id"))
+        .select("doc_id", "span", F.struct(F.col("first.doc_id").alias("id"), F.col("first.span").alias("span")).alias("kept"))
+        .union(similar.where("other_id < doc_id").select("doc_id", "span", F.struct(F.col("other_id").alias("id"), F.col("other_span").alias("span"))))
         .groupBy("doc_id", "span")
-        .agg(F.min("kept_id").alias("kept_id"))
-        .select("doc_id", F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit(END)).cast("int").alias("end"), "kept_id")
+        .agg(F.min("kept").alias("kept"))
+        .select("doc_id", "span", F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(F.lit(END)).alias("end"), F.col("kept.id").alias("kept_id"), F.col("kept.span").alias("kept_span"))
     )
-    return paragraphs, paragraphs.select("doc_id", "kept_id").union(similar.select("doc_id", "linked_id")).distinct()
+    return extended(docs, paragraphs), paragraphs.select("doc_id", "kept_id").union(similar.select("doc_id", "linked_id")).distinct()
+
+
+def _numbered(spans: DataFrame) -> DataFrame:
+    """Add ``passage``, which is equal for spans of a document that touch or overlap."""
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > reached, F.lit(False)).cast("int")
+    return spans.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(in_text)).drop("apart")
+
+
+def _words_around(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Hashes of the ``REACH`` words before (nearest first) and after each of ``spans`` (``doc_id, span``)."""
+    wanted = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("doc_id", "wanted_id")
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "spans")
+
+    def around(doc_id: int, text: str | None, spans: list[int]) -> Iterator[tuple]:
+        words = (text or "").encode().lower().split()
+        for span in spans:
+            start, end = span >> 32, span & END
+            sides = words[max(0, start - REACH) : start][::-1], words[end : end + REACH]
+            yield doc_id, span, *(np.array([xxhash.xxh64_intdigest(w) for w in side], np.uint64).view(np.int64) for side in sides)
+
+    return map_rows(texts, around, "doc_id long, span long, before array<long>, after array<long>").dropDuplicates(["doc_id", "span"])
+
+
+def extended(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Let ``paragraphs`` reach as far as the words around them equal those of the kept document.
+
+    Equal text that goes on for ``REACH`` words has a paragraph of its own there,
+    so no more words are compared, and only at the ends of a passage.
+    """
+    whole = Window.partitionBy("doc_id", "passage")
+    is_outer = (F.col("start") - F.min("start").over(whole) < REACH) | (F.max("end").over(whole) - F.col("end") < REACH)
+    marked = cut_lineage(_numbered(paragraphs).withColumn("is_outer", is_outer))
+    outer = marked.where("is_outer")
+    around = cut_lineage(_words_around(docs, outer.select("doc_id", "span").union(outer.select("kept_id", "kept_span"))))
+    kept = around.toDF("kept_id", "kept_span", "kept_before", "kept_after")
+
+    def equal(side: str) -> Column:
+        same = F.zip_with(side, f"kept_{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
+        differs = F.array_position(same, False)
+        return F.when(differs > 0, differs - 1).otherwise(F.size(same))
+
+    longer = outer.join(around, ["doc_id", "span"]).join(kept, ["kept_id", "kept_span"])
+    longer = longer.select("doc_id", (F.col("start") - equal("before")).alias("start"), (F.col("end") + equal("after")).alias("end"), "kept_id")
+    return marked.where("not is_outer").select("doc_id", "start", "end", "kept_id").union(longer)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -290,16 +338,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     paragraphs, links = repeated_paragraphs(docs)
     components = connected_components(links)
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("start") > reached, F.lit(False)).cast("int")
     return (
-        paragraphs.withColumn("apart", apart)
-        .withColumn("passage", F.sum("apart").over(in_text))
+        _numbered(paragraphs)
         .groupBy("doc_id", "passage")
         .agg(
-            F.min("start").alias("first_word"),
-            F.max("end").alias("end_word"),
+            F.min("start").cast("int").alias("first_word"),
+            F.max("end").cast("int").alias("end_word"),
             F.min("kept_id").alias("kept_id"),
         )
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id")

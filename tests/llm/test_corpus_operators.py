@@ -197,6 +197,17 @@ def test_paragraph_with_one_changed_word_is_found(spark):
     assert len(found) >= 0.9 * 40
 
 
+def test_no_word_of_a_repeated_passage_remains(spark):
+    passages = [" ".join(f"p{i}x{k}" for k in range(51 + i)) for i in range(30)]
+    texts = [f"one {i} two {p} three {i} four" for i, p in enumerate(passages)]
+    texts += [" ".join([f"c{i}x{k}" for k in range(30 + i)] + [p] + [f"d{i}x{k}" for k in range(30)]) for i, p in enumerate(passages)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = dict(passage_dedup.without_repeats(docs).collect())
+    for i in range(30):
+        assert cut[i] == texts[i]
+        assert cut[30 + i].split() == [f"c{i}x{k}" for k in range(30 + i)] + [f"d{i}x{k}" for k in range(30)]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rows = [(i, prose(lang, 30, i), lang) for i, lang in enumerate(sorted(LETTERS) * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
