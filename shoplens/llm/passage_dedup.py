@@ -1,8 +1,8 @@
 """Passages that repeat across documents, found by MinHash bands.
 
 A repeated passage often stands in the middle of other text, so a paragraph here
-is the ``PARAGRAPH`` words that follow the start of a sentence or line, or in long
-sentences the shingle with the least hash nearby.  So two documents that share
+is the ``PARAGRAPH`` words that follow the start of a sentence or line, or the
+shingle with the least hash nearby, however the text is wrapped.  So two documents that share
 ``SHARED`` words in a row always have an equal paragraph in them.  Longer lines and
 blocks of lines are paragraphs as a whole, too, so that a copy with a changed word
 in its middle is found.  The five-word shingles of a paragraph are reduced to
@@ -78,17 +78,16 @@ class Passages:
         self.begins = np.concatenate(([0], self.ends[:-1] + 1))
         signs = np.frombuffer(self.line, np.uint8)
         closing = np.searchsorted(self.ends, np.flatnonzero((signs == ord(".")) | (signs == ord("?"))), "right") + 1
-        starts = np.unique(np.concatenate([np.cumsum([0] + [len(line) for line in lines[:-1]]), closing]))
-        starts = starts[starts <= self.size - PARAGRAPH]
+        opening = np.unique(np.concatenate([np.cumsum([0] + [len(line) for line in lines[:-1]]), closing]))
+        opening = opening[opening <= self.size - PARAGRAPH]
         self.shingles = self.hashes(np.arange(self.size - SHINGLE + 1), SHINGLE)
-        rank = self.shingles[: self.size - PARAGRAPH + 1].copy()
-        rank[starts] = 0
-        near = SHARED - PARAGRAPH
-        if len(rank) >= near:
-            # A word is a start if it has the least rank of some window around it.
-            around = np.pad(least_within(rank, near), near - 1)
-            starts = np.flatnonzero(rank == ~least_within(~around, near))
-        self.starts, self.opens_sentence = starts, rank[starts] == 0
+        rank = self.shingles[: self.size - PARAGRAPH + 1]
+        starts = opening
+        if len(rank) >= REACH:
+            # A word is a start if it has the least rank of some window around it, wherever lines and sentences begin.
+            around = np.pad(least_within(rank, REACH), REACH - 1)
+            starts = np.union1d(opening, np.flatnonzero(rank == ~least_within(~around, REACH)))
+        self.starts, self.opens_sentence = starts, np.isin(starts, opening)
         self.wholes = self.whole_paragraphs(np.fromiter(map(len, lines), np.int64, len(lines)))
 
     @staticmethod
@@ -149,17 +148,18 @@ def _paragraph_rows(bands: int):
                 first, last = _looped(content, passages.starts)
                 content, opens, starts = content[first], passages.opens_sentence[first], passages.starts[first]
                 span = (starts << 32) + passages.starts[last] + PARAGRAPH
-                # Starts within a sentence are there for equal passages, so their content is their only key.
                 similar = band_keys(passages.shingles, starts[opens], starts[opens] + PARAGRAPH, bands)
                 begin, end = passages.wholes.T
                 # Whole paragraphs meet each other only, and not the windows at their own start.
                 whole = band_keys(passages.shingles, begin, end, bands) ^ MIXERS[0]
-                keys = np.concatenate([similar.ravel(), whole.ravel()]).view(np.int64)
-                keys = np.concatenate([keys, content[~opens]])
-                rows = np.concatenate([np.flatnonzero(opens).repeat(bands), (len(span) + np.arange(len(begin))).repeat(bands), np.flatnonzero(~opens)])
                 content = np.concatenate([content, passages.hashes(begin, end - begin).view(np.int64)])
                 span = np.concatenate([span, (begin << 32) + end])
-                columns = [keys, content[rows], np.full(len(rows), doc_id), span[rows]]
+                banded = np.concatenate([np.flatnonzero(opens), np.arange(len(starts), len(span))]).repeat(bands)
+                # Every paragraph has its content as a key, for equal ones; these rows have content 0.
+                keys = np.concatenate([content, np.concatenate([similar, whole]).ravel().view(np.int64)])
+                rows = np.concatenate([np.arange(len(span)), banded])
+                content = np.concatenate([np.zeros(len(span), np.int64), content[banded]])
+                columns = [keys, content, np.full(len(rows), doc_id), span[rows]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id", "span"])
 
     return run
@@ -264,8 +264,8 @@ def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("first", F.first(F.struct("doc_id", "span")).over(run))
         .withColumn("is_shared", F.min("first.doc_id").over(band) != F.max("first.doc_id").over(band))
     )
-    copied = F.col("doc_id") != F.col("first.doc_id")
-    leads = F.col("is_shared") & (F.struct("doc_id", "span") == F.col("first"))
+    copied = (F.col("content") == 0) & (F.col("doc_id") != F.col("first.doc_id"))
+    leads = (F.col("content") != 0) & F.col("is_shared") & (F.struct("doc_id", "span") == F.col("first"))
     found = cut_lineage(marked.where(copied | leads).select("key", "content", "doc_id", "span", copied.alias("is_copy"), "first"))
     similar = cut_lineage(similar_paragraphs(docs, found.where("not is_copy").select("key", "content", "doc_id", "span").distinct()))
     paragraphs = cut_lineage(

@@ -208,6 +208,17 @@ def test_no_word_of_a_repeated_passage_remains(spark):
         assert cut[30 + i].split() == [f"c{i}x{k}" for k in range(30 + i)] + [f"d{i}x{k}" for k in range(30)]
 
 
+def test_rewrapped_passage_is_found(spark):
+    texts = []
+    for i in range(30):
+        passage = [f"p{i}x{k}" for k in range(60)]
+        wrapped = "\n".join(" ".join(passage[k : k + 12]) for k in range(0, 60, 12))
+        around = [" ".join(f"{name}{i}x{k}" for k in range(20)) for name in "abcd"]
+        texts += [" ".join([around[0], *passage, around[1]]), "\n".join([around[2], wrapped, around[3]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in passage_dedup.repeated_passages(docs).collect()) == list(range(1, 60, 2))
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     rows = [(i, prose(lang, 30, i), lang) for i, lang in enumerate(sorted(LETTERS) * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
