@@ -10,6 +10,7 @@ minimum, which Spark pre-aggregates, and a join, which it can split.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +52,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rest = outward.join(inward, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
         pairs = cut_lineage(inward.withColumnRenamed("low", "v").unionByName(rest).distinct())
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def joined_rows(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels of numbered rows after linking rows ``a`` with rows ``b``, on one machine.
+
+    ``label`` names for each row the least row of its set, at first itself.
+    """
+    ends, others = np.concatenate([a, np.arange(len(label))]), np.concatenate([b, label])
+    while True:
+        low, new = np.minimum(label[ends], label[others]), label.copy()
+        np.minimum.at(new, ends, low)
+        np.minimum.at(new, others, low)
+        new = new[new]
+        if np.array_equal(new, label):
+            return label
+        label = new

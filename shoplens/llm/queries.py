@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (
     bpe_automaton,
+    collision_dedup,
+    hard_negatives,
     language_id,
     page_text,
     passage_dedup,
+    periodic_runs,
     projection_search,
     quality_rules,
     simhash,
@@ -90,3 +93,30 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return projection_search.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and group of every vector; the first of each group is kept."""
+    groups = collision_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least_cosine=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five positives of every hundredth vector."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=5, least_percent=80)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the strongest one, and digests of all and of the rest.
+
+    The strongest run has the most periods; ties go to the first, then to the
+    shorter period.
+    """
+    stronger = "(best, run) -> if(best is null or run.length * best.period > best.length * run.period, run, best)"
+    strongest = F.expr(f"aggregate(runs, cast(null as struct<start: bigint, length: bigint, period: bigint>), {stronger})")
+    lines = F.array_join(F.expr("transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n'))"), "")
+    return periodic_runs.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), strongest.alias("best"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")
+    ).select(
+        "doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"
+    )
