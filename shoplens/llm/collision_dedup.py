@@ -186,9 +186,11 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> Dat
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     met = met.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("count", "blocks", "other")
     window = REACH * distance
-    found = cut_lineage(
-        met.groupBy("time", "cell", "first", "second").applyInPandas(lambda part: link_block(part, least_cosine, window), "id long, links long, root long")
-    )
+    # Comparing takes far longer than reading, so partitions are not merged by their size.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting = ["time", "cell", "first", "second"]
+    compared = met.repartition(tasks, *meeting).groupBy(*meeting)
+    found = cut_lineage(compared.applyInPandas(lambda part: link_block(part, least_cosine, window), "id long, links long, root long"))
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("id != root").select("id", "root")).withColumnRenamed("node", "id")
     known = contents.select("key", "id", "copies").join(totals, "id", "left").join(groups, "id", "left").select(
