@@ -29,6 +29,7 @@ from shoplens.streaming.io import (
     read_spool_rows,
     run_available,
 )
+from shoplens.streaming.redelivery import first_deliveries
 from shoplens.streaming.reports import (
     MESSAGE_KEYS,
     merge_parts,
@@ -187,7 +188,7 @@ def message_intake(spark: SparkSession, source_dir: str, work_dir: str, files_pe
     Returns the status and the fields of every message.
     """
     paths = StreamPaths(work_dir)
-    messages = read_message_files(spark, source_dir, files_per_batch).dropDuplicates(MESSAGE_KEYS)
+    messages = first_deliveries(read_message_files(spark, source_dir, files_per_batch))
     accept, reject = batch_table_writer(paths.table("customers")), batch_table_writer(paths.table("quarantine"))
 
     def divide(batch: DataFrame, batch_id: int) -> None:

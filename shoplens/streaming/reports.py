@@ -19,6 +19,7 @@ from shoplens.ml.features import as_array
 from shoplens.ml.forest import Forest, score_anomalies
 from shoplens.operators.segments import city_segments, customer_segments
 from shoplens.schema import ALERT_COLUMNS, CUSTOMER_COLUMNS, SEGMENT_KEYS
+from shoplens.streaming.redelivery import first_deliveries
 
 MESSAGE_KEYS = ["msg_partition", "msg_offset"]
 
@@ -63,7 +64,7 @@ def stream_hourly_cities(stream: DataFrame) -> DataFrame:
     Redelivered messages count once.  There is no watermark, because a message
     counts in its hour however late it arrives.
     """
-    parsed = parse_stream(stream.dropDuplicates(MESSAGE_KEYS), keep=("msg_ts",))
+    parsed = parse_stream(first_deliveries(stream), keep=("msg_ts",))
     return parsed.groupBy(F.date_trunc("hour", "msg_ts").cast("timestamp_ntz").alias("hour_start"), "city").agg(
         F.count(F.lit(1)).alias("n_messages"),
         exact_mean("total_spend").alias("avg_total_spend"),
