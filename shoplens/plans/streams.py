@@ -14,16 +14,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.operators.messages import checked_messages
 from shoplens.schema import CUSTOMER_DDL, SEGMENT_KEYS
+from shoplens.streaming.changelog import changelog_writer, current_state, read_rows
 from shoplens.streaming.io import (
     batch_table_writer,
-    latest_per_key,
     read_message_files,
+    read_output,
     read_spool,
     read_spool_csv,
     read_spool_rows,
@@ -32,6 +32,7 @@ from shoplens.streaming.io import (
 from shoplens.streaming.redelivery import first_deliveries
 from shoplens.streaming.reports import (
     MESSAGE_KEYS,
+    batched_segment_parts,
     merge_parts,
     parse_stream,
     stream_anomalies,
@@ -42,11 +43,9 @@ from shoplens.streaming.reports import (
     stream_features,
     stream_hourly_cities,
 )
-from shoplens.streaming.sinks import REPORT_TABLES, archive_stream, await_query, fan_out_reports, land_events
+from shoplens.streaming.sinks import REPORT_TABLES, archive_stream, await_query, fan_out_reports, land_events, start
 
-SEGMENT_VALUES = ["avg_total_spend", "total_items_purchased"]
-HOURLY_VALUES = ["n_messages", "avg_total_spend", "n_alerts"]
-METRIC_VALUES = ["total_spend", "total_items_purchased", "avg_rating", "n_messages"]
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 @dataclass
@@ -66,52 +65,42 @@ def _messages(spark: SparkSession, source_dir: str, files_per_batch: int | None)
     return parse_stream(read_message_files(spark, source_dir, files_per_batch))
 
 
-def _changelog_query(agg: DataFrame, table: str):
-    """Updated groups of each batch appended to a table with their ``batch_id``."""
-    return agg.writeStream.outputMode("update").foreachBatch(batch_table_writer(table))
-
-
-def _run_changelog(agg: DataFrame, paths: StreamPaths, name: str) -> None:
-    run_available(_changelog_query(agg, paths.table(name)), paths.checkpoint(name))
-
-
-def _state(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return latest_per_key(spark.read.parquet(table), keys, values)
+def _run_report(agg: DataFrame, paths: StreamPaths, name: str, keys: Sequence[str]) -> DataFrame:
+    """Process the available messages of a running report and return its current state."""
+    writer = changelog_writer(paths.table(name), agg.schema, keys)
+    run_available(agg.writeStream.outputMode("update").foreachBatch(writer), paths.checkpoint(name))
+    return current_state(agg.sparkSession, paths.table(name), agg.schema, keys)
 
 
 def running_segments(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running segments; returns the current state after the available messages."""
-    paths = StreamPaths(work_dir)
-    _run_changelog(stream_customer_segments(_messages(spark, source_dir, files_per_batch)), paths, "customer_segments")
-    return _state(spark, paths.table("customer_segments"), SEGMENT_KEYS, SEGMENT_VALUES)
+    segments = stream_customer_segments(_messages(spark, source_dir, files_per_batch))
+    return _run_report(segments, StreamPaths(work_dir), "customer_segments", SEGMENT_KEYS)
 
 
 def running_city_segments(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running city figures in their own table and checkpoint."""
-    paths = StreamPaths(work_dir)
-    _run_changelog(stream_city_segments(_messages(spark, source_dir, files_per_batch)), paths, "city_segments")
-    return _state(spark, paths.table("city_segments"), ["city"], SEGMENT_VALUES)
+    cities = stream_city_segments(_messages(spark, source_dir, files_per_batch))
+    return _run_report(cities, StreamPaths(work_dir), "city_segments", ["city"])
 
 
 def running_customer_metrics(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    paths = StreamPaths(work_dir)
-    _run_changelog(stream_customer_metrics(_messages(spark, source_dir, files_per_batch)), paths, "customer_metrics")
-    return _state(spark, paths.table("customer_metrics"), ["customer_id"], METRIC_VALUES)
+    """Running totals per customer."""
+    metrics = stream_customer_metrics(_messages(spark, source_dir, files_per_batch))
+    return _run_report(metrics, StreamPaths(work_dir), "customer_metrics", ["customer_id"])
 
 
-def _append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", **options: str) -> None:
-    writer = df.writeStream.outputMode("append").format(fmt).option("path", path)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    run_available(writer, checkpoint)
+def _append_files(df: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append the available rows to Parquet files and return all rows written so far."""
+    run_available(df.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint)
+    return read_output(df.sparkSession, path, df.schema)
 
 
 def at_risk_alerts(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-message alerts appended to files (exactly once through the sink's log)."""
     paths = StreamPaths(work_dir)
     alerts = stream_at_risk(_messages(spark, source_dir, files_per_batch), keep=tuple(MESSAGE_KEYS))
-    _append_files(alerts, paths.table("alerts"), paths.checkpoint("alerts"))
-    return spark.read.parquet(paths.table("alerts"))
+    return _append_files(alerts, paths.table("alerts"), paths.checkpoint("alerts"))
 
 
 def print_batch(batch: DataFrame, batch_id: int) -> None:
@@ -121,9 +110,8 @@ def print_batch(batch: DataFrame, batch_id: int) -> None:
         print(*row, sep=", ")
 
 
-def printing_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that prints each batch and keeps it in ``table``."""
-    store = batch_table_writer(table)
+def printing(store: BatchWriter) -> BatchWriter:
+    """A ``foreachBatch`` function that prints each batch before ``store`` writes it."""
 
     def show_and_store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -137,48 +125,40 @@ def printing_writer(table: str) -> Callable[[DataFrame, int], None]:
 
 
 def alerts_job(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str,
-    files_per_batch: int | None = None,
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None, to_console: bool = True
 ) -> DataFrame:
     """Running segments printed after each batch, and every alert printed untruncated.
 
-    Two queries run side by side on their own checkpoints; the alerts are
-    also kept in a table, which is returned.
+    Two queries run side by side on their own checkpoints; the alerts are also kept
+    in a table, which is returned.  Every printed row passes through the Spark
+    driver, so busy deployments turn ``to_console`` off and read the tables.
     """
     paths = StreamPaths(work_dir)
     parsed = _messages(spark, source_dir, files_per_batch)
-    segments = (
-        stream_customer_segments(parsed)
-        .writeStream.outputMode("update")
-        .foreachBatch(print_batch)
-        .option("checkpointLocation", paths.checkpoint("segments_console"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    alerts = (
-        stream_at_risk(parsed, keep=tuple(MESSAGE_KEYS))
-        .writeStream.outputMode("append")
-        .foreachBatch(printing_writer(paths.table("alerts")))
-        .option("checkpointLocation", paths.checkpoint("alerts"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    for q in (segments, alerts):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    return spark.read.parquet(paths.table("alerts")).drop("batch_id")
-
-
-def hourly_city_report(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Figures per city and hour of logging; the rows that each batch changes are printed."""
-    paths = StreamPaths(work_dir)
+    segments, alerts = stream_customer_segments(parsed), stream_at_risk(parsed, keep=tuple(MESSAGE_KEYS))
+    stores = {
+        "segments": changelog_writer(paths.table("segments"), segments.schema, SEGMENT_KEYS),
+        "alerts": batch_table_writer(paths.table("alerts")),
+    }
+    running = []
+    for name, rows, mode in (("segments", segments, "update"), ("alerts", alerts, "append")):
+        writer = rows.writeStream.outputMode(mode).foreachBatch(printing(stores[name]) if to_console else stores[name])
+        running.append(start(writer, paths.checkpoint(name), available_now=True))
+    for query in running:
+        await_query(query)
+    return read_rows(spark, paths.table("alerts"), alerts.schema)
+
+
+def hourly_city_report(
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None, to_console: bool = True
+) -> DataFrame:
+    """Figures per city and hour of logging; with ``to_console``, the rows that each batch changes are printed."""
+    paths, keys = StreamPaths(work_dir), ["hour_start", "city"]
     hourly = stream_hourly_cities(read_message_files(spark, source_dir, files_per_batch))
-    writer = hourly.writeStream.outputMode("update").foreachBatch(printing_writer(paths.table("hourly_cities")))
+    store = changelog_writer(paths.table("hourly_cities"), hourly.schema, keys)
+    writer = hourly.writeStream.outputMode("update").foreachBatch(printing(store) if to_console else store)
     run_available(writer, paths.checkpoint("hourly_cities"))
-    return _state(spark, paths.table("hourly_cities"), ["hour_start", "city"], HOURLY_VALUES)
+    return current_state(spark, paths.table("hourly_cities"), hourly.schema, keys)
 
 
 def message_intake(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -200,9 +180,9 @@ def message_intake(spark: SparkSession, source_dir: str, work_dir: str, files_pe
             batch.unpersist()
 
     run_available(checked_messages(messages).writeStream.outputMode("append").foreachBatch(divide), paths.checkpoint("intake"))
-    schema = f"msg_partition int, msg_offset bigint, status string, {CUSTOMER_DDL}"
-    tables = [spark.read.schema(schema).parquet(paths.table(name)) for name in ("customers", "quarantine")]
-    return tables[0].unionByName(tables[1]).drop("batch_id")
+    schema = StructType.fromDDL(f"msg_partition int, msg_offset bigint, status string, {CUSTOMER_DDL}")
+    accepted, rejected = (read_rows(spark, paths.table(name), schema) for name in ("customers", "quarantine"))
+    return accepted.unionByName(rejected)
 
 
 def segments_to_tables(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -213,22 +193,15 @@ def segments_to_tables(spark: SparkSession, source_dir: str, work_dir: str, file
     """
     paths = StreamPaths(work_dir)
     parsed = _messages(spark, source_dir, files_per_batch)
-    queries = []
-    for name, agg in (
-        ("customer_segments", stream_customer_segments(parsed)),
-        ("city_segments", stream_city_segments(parsed)),
-    ):
-        queries.append(
-            _changelog_query(agg, paths.table(name))
-            .option("checkpointLocation", paths.checkpoint(name))
-            .trigger(availableNow=True)
-            .start()
-        )
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    return _state(spark, paths.table("customer_segments"), SEGMENT_KEYS, SEGMENT_VALUES)
+    segments, cities = stream_customer_segments(parsed), stream_city_segments(parsed)
+    running = []
+    for name, report, keys in (("customer_segments", segments, SEGMENT_KEYS), ("city_segments", cities, ["city"])):
+        store = changelog_writer(paths.table(name), report.schema, keys)
+        writer = report.writeStream.outputMode("update").foreachBatch(store)
+        running.append(start(writer, paths.checkpoint(name), available_now=True))
+    for query in running:
+        await_query(query)
+    return current_state(spark, paths.table("customer_segments"), segments.schema, SEGMENT_KEYS)
 
 
 def archive_messages(
@@ -238,27 +211,21 @@ def archive_messages(
     paths = StreamPaths(work_dir)
     parsed = _messages(spark, source_dir, files_per_batch)
     await_query(archive_stream(parsed, paths.table("archive"), paths.checkpoint("archive"), fmt, available_now=True))
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        from shoplens.schema import CUSTOMER_DDL
-
-        reader = reader.schema(f"msg_partition int, msg_offset bigint, {CUSTOMER_DDL}").option("escape", '"')
-    return reader.load(paths.table("archive"))
+    options = {"escape": '"'} if fmt == "csv" else {}
+    return read_output(spark, paths.table("archive"), parsed.schema, fmt, **options)
 
 
 def spool_lines_stream(spark: SparkSession, spool_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of the files dropped into ``spool_dir``, tagged with path and arrival time."""
     paths = StreamPaths(work_dir)
-    _append_files(read_spool(spark, spool_dir, files_per_batch), paths.table("spool"), paths.checkpoint("spool"))
-    return spark.read.parquet(paths.table("spool"))
+    return _append_files(read_spool(spark, spool_dir, files_per_batch), paths.table("spool"), paths.checkpoint("spool"))
 
 
 def spool_customers_stream(spark: SparkSession, spool_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Typed customer rows of the CSV files dropped into ``spool_dir``, appended to files."""
     paths = StreamPaths(work_dir)
     rows = read_spool_csv(spark, spool_dir, files_per_batch)
-    _append_files(rows, paths.table("spool_customers"), paths.checkpoint("spool_customers"))
-    return spark.read.parquet(paths.table("spool_customers"))
+    return _append_files(rows, paths.table("spool_customers"), paths.checkpoint("spool_customers"))
 
 
 def features_stream(spark: SparkSession, source_dir: str, model_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -268,8 +235,7 @@ def features_stream(spark: SparkSession, source_dir: str, model_dir: str, work_d
     paths = StreamPaths(work_dir)
     model = load_pipeline(model_dir)
     feats = stream_features(_messages(spark, source_dir, files_per_batch), model)
-    _append_files(feats, paths.table("features"), paths.checkpoint("features"))
-    return spark.read.parquet(paths.table("features"))
+    return _append_files(feats, paths.table("features"), paths.checkpoint("features"))
 
 
 def anomaly_alerts(
@@ -280,7 +246,7 @@ def anomaly_alerts(
     work_dir: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Messages flagged by the saved preprocessing and forest; empty batches are skipped."""
+    """Messages flagged by the saved preprocessing and forest."""
     from shoplens.ml.features import load_pipeline
     from shoplens.ml.forest import load_forest
 
@@ -288,24 +254,10 @@ def anomaly_alerts(
     model = load_pipeline(model_dir)
     forest = load_forest(spark, forest_dir)
     flagged = stream_anomalies(_messages(spark, source_dir, files_per_batch), model, forest)
-    store = batch_table_writer(paths.table("anomalies"))
-
-    def write_nonempty(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        store(batch, batch_id)
-
     run_available(
-        flagged.writeStream.outputMode("append").foreachBatch(write_nonempty),
-        paths.checkpoint("anomalies"),
+        flagged.writeStream.outputMode("append").foreachBatch(batch_table_writer(paths.table("anomalies"))), paths.checkpoint("anomalies")
     )
-    try:
-        return spark.read.parquet(paths.table("anomalies")).drop("batch_id")
-    except AnalysisException as error:
-        # Without a flagged message there is no table yet; any other error is one.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "msg_partition int, msg_offset bigint, customer_id bigint, score double")
+    return read_rows(spark, paths.table("anomalies"), flagged.schema)
 
 
 def batched_reports(
@@ -322,7 +274,7 @@ def batched_reports(
     parsed = _messages(spark, source_dir, files_per_batch)
     sinks = {name: paths.table(name) for name in REPORT_TABLES}
     await_query(fan_out_reports(parsed, sinks, paths.checkpoint("batched"), size, available_now=True))
-    parts = spark.read.parquet(paths.table("customer_segments"))
+    parts = read_rows(spark, paths.table("customer_segments"), batched_segment_parts(parsed, size).schema)
     return merge_parts(parts, ["msg_partition", "batch_no", *SEGMENT_KEYS])
 
 
@@ -343,6 +295,4 @@ def land_spool(
     await_query(
         land_events(rows, paths.table("landing"), paths.checkpoint("landing"), "10 minutes", max_records, available_now=True)
     )
-    return spark.read.schema("line string, day string, bucket string").text(paths.table("landing")).select(
-        "day", "bucket", F.col("line")
-    )
+    return read_output(spark, paths.table("landing"), "line string, day string, bucket string", "text").select("day", "bucket", "line")

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoplens.schema import CUSTOMER_COLUMNS, CUSTOMER_DDL
 
@@ -127,6 +128,20 @@ def batch_table_writer(path: str, fmt: str = "parquet", max_writers: int | None
     return write
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder of any storage; none if there is no such folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in system.listStatus(place)] if system.exists(place) else []
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """What a stream has written to ``path``; no rows if it has written nothing yet."""
+    if not folder_names(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).options(**options).load(path)
+
+
 def latest_per_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current state of a changelog: for every key, the values of its latest batch.
 
@@ -147,7 +162,3 @@ def run_available(query_builder, checkpoint: str, trigger_available_now: bool =
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def customer_ddl() -> str:
-    return CUSTOMER_DDL

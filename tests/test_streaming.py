@@ -1,12 +1,15 @@
 import os
 import shutil
 
+import pytest
 from comparison import rows_of
+from pyspark.sql.types import StructType
 
 from shoplens.operators.segments import customer_segments
 from shoplens.plans import streams
 from shoplens.session import new_work_dir
 from shoplens.sources.files import csv_file_records
+from shoplens.streaming.changelog import changelog_writer, current_state
 from shoplens.streaming.reports import parse_stream
 
 # Made-up messages delivered in two waves; one is delivered twice, one is cut short.
@@ -95,3 +98,58 @@ def test_spool_customers_stream_equals_batch_parse(spark):
     by_id = {r.customer_id: r for r in got.collect()}
     assert by_id[1].city == "Port, North" and by_id[1].satisfaction_level == "Unsatisfied"
     assert by_id[2].age is None and by_id[2].city == "Y" and by_id[2].membership_type is None
+
+
+STREAM_JOBS = [
+    streams.running_segments,
+    streams.running_city_segments,
+    streams.running_customer_metrics,
+    streams.at_risk_alerts,
+    streams.alerts_job,
+    streams.hourly_city_report,
+    streams.message_intake,
+    streams.segments_to_tables,
+    streams.archive_messages,
+    streams.batched_reports,
+]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
+def test_a_stream_without_messages_gives_no_rows(spark, job):
+    work = new_work_dir(spark, "empty-stream")
+    os.makedirs(f"{work}/source")
+    first = job(spark, f"{work}/source", work)
+    assert first.isEmpty()
+    _land(spark, WAVE1, f"{work}/source")
+    assert job(spark, f"{work}/source", work).schema.simpleString() == first.schema.simpleString()
+
+
+@pytest.mark.parametrize("job", [streams.at_risk_alerts, streams.alerts_job], ids=lambda job: job.__name__)
+def test_messages_without_an_alert_give_no_rows(spark, job):
+    work = new_work_dir(spark, "no-alert")
+    _land(spark, WAVE1[1:], f"{work}/source")
+    assert job(spark, f"{work}/source", work).isEmpty()
+
+
+def test_state_is_read_from_the_newest_complete_snapshot(spark):
+    work = new_work_dir(spark, "changelog-test")
+    table, schema, keys = f"{work}/totals", StructType.fromDDL("city string, hour int, n bigint"), ["city", "hour"]
+    write = changelog_writer(table, schema, keys, every=3)
+    expected = {}
+    for batch_id in range(8):
+        rows = [("X", None, batch_id), (f"C{batch_id % 4}", 1, None if batch_id == 6 else batch_id * 10)]
+        write(spark.createDataFrame(rows, schema), batch_id)
+        expected |= {row[:2]: row[2] for row in rows}
+    assert len(os.listdir(f"{table}.snapshots")) == 2
+
+    def state():
+        found = current_state(spark, table, schema, keys)
+        return {(r.city, r.hour): r.n for r in found.collect()}, found.inputFiles()
+
+    found, files = state()
+    assert found == expected
+    assert not [f for f in files if any(f"batch_id={n}/" in f for n in range(6))]
+    # A snapshot whose writing was stopped does not count, and a batch that is replayed replaces its rows.
+    os.makedirs(f"{table}.snapshots/upto-000000000007-stopped")
+    write(spark.createDataFrame(rows, schema), 7)
+    assert state()[0] == expected
