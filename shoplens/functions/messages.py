@@ -126,10 +126,18 @@ CSV_WRITE_OPTIONS = {
 
 
 def plain_number(c: str | Column) -> Column:
-    """A double as text without an exponent, which ``to_double`` reads back."""
+    """A double as its shortest exact text, written without an exponent, so that ``to_double`` reads it back."""
     text = _col(c).cast("string")
-    digits = F.regexp_replace(_col(c).try_cast("decimal(38,12)").cast("string"), r"0+\z", "")
-    return F.when(text.contains("E"), F.coalesce(F.regexp_replace(digits, r"\.\z", ".0"), text)).otherwise(text)
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", "")
+    # How many digits stand before the point.
+    whole = F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).try_cast("int") + 1
+    size = F.length(digits)
+    moved = (
+        F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+        .when(whole >= size, F.concat(digits, F.repeat(F.lit("0"), whole - size), F.lit(".0")))
+        .otherwise(F.concat(digits.substr(F.lit(1), whole), F.lit("."), digits.substr(whole + 1, size)))
+    )
+    return F.when(text.contains("E"), F.concat(F.when(text.startswith("-"), "-").otherwise(""), moved)).otherwise(text)
 
 
 def csv_line(columns: list[str | Column]) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoplens.functions.customer import exact_mean, exact_sum
-from shoplens.functions.messages import csv_message_fields, json_message_fields, plain_number
+from shoplens.functions.messages import csv_message_fields, json_message_fields, plain_number, to_double
 from shoplens.ml.forest import average_path, fit_isolation_forest
 
 
@@ -23,10 +23,14 @@ def test_message_fields_of_a_wrong_kind_are_null(spark):
     assert (parsed.customer_id, parsed.city, parsed.gender, parsed.membership_type) == (1, None, "F", None)
 
 
-def test_numbers_are_written_without_exponent(spark):
-    values = [12345678.5, 1e7, 0.00012, 3.0, -2.5e8]
+def test_numbers_are_written_without_exponent_and_read_back_equal(spark):
+    rng = np.random.default_rng(6)
+    sizes = 10.0 ** rng.uniform(-307, 308, 3000) * rng.choice([-1, 1], 3000)
+    values = [12345678.5, 1e7, 0.00012, 3.0, -2.5e8, 0.000123456789012345, 1e-13, 1.5e30, 5e-324, 1.7976931348623157e308, 0.0]
+    values += sizes.tolist() + rng.uniform(0, 1e-3, 500).tolist() + rng.uniform(1e6, 1e12, 500).tolist()
     df = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_number("v").alias("t"))
-    assert all("E" not in r.t and float(r.t) == r.v for r in df.collect())
+    rows = df.select("v", "t", to_double(F.col("t")).alias("again")).collect()
+    assert all("E" not in r.t and r.again == r.v for r in rows)
 
 
 def test_trees_draw_rows_from_repeated_vectors(spark):
