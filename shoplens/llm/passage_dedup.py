@@ -19,16 +19,18 @@ return at most one row a paragraph and not one a pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
-from shoplens.llm.components import connected_components
-from shoplens.llm.rows import cut_lineage, map_rows
+from shoplens.llm.components import connected_components, joined_rows
+from shoplens.llm.rows import cut_lineage, release_shuffles
 
 PARAGRAPH = 32
 #: Words in a row that two documents cannot share without sharing a paragraph.
@@ -43,9 +45,17 @@ BAND_ROWS = 2
 RECALL = 0.95
 #: Shingles of one band that a task compares with as many others, about.
 CELL = 1 << 14
+#: Sets times distinct shingles up to which all sets of a task are compared in one matrix product.
+SMALL = 1 << 17
 #: A span is its first word, shifted by 32 bits, and its end.
 END = (1 << 32) - 1
+#: Bytes of text that are worked on at once, about.
+BLOCK = 1 << 21
 MIXERS = np.random.default_rng(11).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+CODES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.uint64)
+FACTOR = MIXERS[-2]
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def bands_needed(similar: float = SIMILAR, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -63,55 +73,84 @@ def least_within(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-class Passages:
-    """Words, shingle hashes and paragraph starts of one text; A-Z count as lower case."""
-
-    def __init__(self, text: str | None) -> None:
-        lines = [line.split() for line in (text or "").encode().lower().split(b"\n")]
-        words = [w for line in lines for w in line]
-        self.size = len(words)
-        if self.size < PARAGRAPH:
-            self.starts = np.empty(0, np.int64)
-            return
-        self.line = b" ".join(words)
-        self.ends = np.cumsum(np.fromiter(map(len, words), np.int64, self.size) + 1) - 1
-        self.begins = np.concatenate(([0], self.ends[:-1] + 1))
-        signs = np.frombuffer(self.line, np.uint8)
-        closing = np.searchsorted(self.ends, np.flatnonzero((signs == ord(".")) | (signs == ord("?"))), "right") + 1
-        opening = np.unique(np.concatenate([np.cumsum([0] + [len(line) for line in lines[:-1]]), closing]))
-        opening = opening[opening <= self.size - PARAGRAPH]
-        self.shingles = self.hashes(np.arange(self.size - SHINGLE + 1), SHINGLE)
-        rank = self.shingles[: self.size - PARAGRAPH + 1]
-        starts = opening
-        if len(rank) >= REACH:
-            # A word is a start if it has the least rank of some window around it, wherever lines and sentences begin.
-            around = np.pad(least_within(rank, REACH), REACH - 1)
-            starts = np.union1d(opening, np.flatnonzero(rank == ~least_within(~around, REACH)))
-        self.starts, self.opens_sentence = starts, np.isin(starts, opening)
-        self.wholes = self.whole_paragraphs(np.fromiter(map(len, lines), np.int64, len(lines)))
+def slice_hashes(symbols: np.ndarray, begins: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each of the slices ``symbols[begins[i]:ends[i]]``, which follow each other and have an element behind.
+
+    A slice is a polynomial of its symbols (or of their ``codes``), so all slices
+    of a block of ``BLOCK`` symbols are summed at once.
+    """
+    found = np.zeros(len(begins), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(begins, np.arange(0, len(symbols), BLOCK)), len(begins)))
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        low, high = begins[first], ends[last - 1] + 1
+        part = symbols[low:high] if codes is None else codes[symbols[low:high]]
+        bounds = np.stack([begins[first:last], ends[first:last]], axis=1).ravel() - low
+        sums = np.add.reduceat(part * np.cumprod(np.full(high - low, FACTOR)), bounds)[::2]
+        found[first:last] = sums * np.cumprod(np.full(high - low, INVERSE))[bounds[::2]]
+    found = (found ^ (found >> np.uint64(32))) * MIXERS[-1]
+    return found ^ (found >> np.uint64(29))
+
+
+class Words:
+    """The words of several texts in a row, as hashes; A-Z count as lower case.
+
+    The words of text ``i`` are those from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
 
-    @staticmethod
-    def whole_paragraphs(lengths: np.ndarray) -> np.ndarray:
-        """First and end word of each paragraph of over ``PARAGRAPH`` words, from the words in each line.
+    def __init__(self, texts: list[str | None]) -> None:
+        encoded = [(text or "").encode() for text in texts]
+        # An empty line between texts keeps lines and blocks of lines within one text.
+        self.signs = np.frombuffer(b"\n" + b"\n\n".join(encoded).lower() + b"\n\n", np.uint8)
+        edges = np.flatnonzero(np.diff(IS_SPACE[self.signs])) + 1
+        self.begins = edges[::2]
+        self.hashes = slice_hashes(self.signs, self.begins, edges[1::2], CODES)
+        offsets = np.cumsum([1] + [len(text) + 2 for text in encoded])
+        self.bounds = np.searchsorted(self.begins, offsets)
+
+    def shingles(self) -> np.ndarray:
+        """A hash of the ``SHINGLE`` words from each word on; the last ones of a text reach into the next."""
+        padded = np.append(self.hashes, np.zeros(SHINGLE - 1, np.uint64))
+        mixed = sum(padded[k : k + len(self.hashes)] * MIXERS[k] for k in range(SHINGLE))
+        return (mixed ^ (mixed >> np.uint64(32))) * MIXERS[SHINGLE]
+
+    def whole_paragraphs(self) -> tuple[np.ndarray, np.ndarray]:
+        """First and end word of each paragraph of over ``PARAGRAPH`` words.
 
         A line of so many words is a paragraph; shorter ones belong together up to a blank line.
         """
+        at = np.searchsorted(self.begins, np.flatnonzero(self.signs == ord("\n")))
+        lengths = np.diff(at)
         alone = (lengths > PARAGRAPH) | (lengths == 0)
-        opens = alone | np.concatenate([[True], alone[:-1]])
-        starts = (np.cumsum(lengths) - lengths)[opens]
-        bounds = np.stack([starts, np.append(starts[1:], lengths.sum())], axis=1)
-        return bounds[bounds[:, 1] - bounds[:, 0] > PARAGRAPH]
-
-    def hashes(self, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
-        """Hashes of the ``width`` words from each of ``starts``."""
-        line, digest = self.line, xxhash.xxh64_intdigest
-        spans = zip(self.begins[starts].tolist(), self.ends[starts + width - 1].tolist())
-        return np.array([digest(line[a:b]) for a, b in spans], np.uint64)
-
-    def contents(self) -> np.ndarray:
-        """A hash of each paragraph as a whole, from those of shingles that cover it."""
-        covering = [*range(0, PARAGRAPH - SHINGLE, SHINGLE), PARAGRAPH - SHINGLE]
-        return sum(self.shingles[self.starts + at] * MIXERS[k] for k, at in enumerate(covering)).view(np.int64)
+        starts = at[:-1][alone | np.concatenate([[True], alone[:-1]])]
+        ends = np.append(starts[1:], len(self.begins))
+        is_long = ends - starts > PARAGRAPH
+        return starts[is_long], ends[is_long]
+
+    def paragraph_starts(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words with which a paragraph of ``PARAGRAPH`` words starts, and whether they open a sentence or line."""
+        size = len(self.begins)
+        fits = np.arange(size) + PARAGRAPH <= np.repeat(self.bounds[1:], np.diff(self.bounds))
+        closing = np.flatnonzero((self.signs == ord(".")) | (self.signs == ord("?")) | (self.signs == ord("\n")))
+        opens = np.zeros(size + 1, bool)
+        opens[np.searchsorted(self.begins, closing, "right")] = True
+        opens = opens[:size] & fits
+        starts = opens
+        if size >= REACH:
+            # A word is a start if it has the least rank of some window around it, wherever lines and sentences begin.
+            rank = np.where(fits, np.maximum(shingles, np.uint64(1)), np.uint64(0))
+            around = np.pad(least_within(rank, REACH), REACH - 1)
+            starts = opens | (fits & (rank == ~least_within(~around, REACH)))
+        starts = np.flatnonzero(starts)
+        return starts, opens[starts]
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts that hold about ``BLOCK`` bytes of ``text`` each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK)) + 1
+    for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if last > first:
+            yield batch.slice(first, last - first)
 
 
 def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: int) -> np.ndarray:
@@ -127,58 +166,84 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands:
     return keys
 
 
-def _looped(content: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last row of each stretch of text that says one paragraph over and over.
+def _looped(text: np.ndarray, content: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last row of each stretch of a text that says one paragraph over and over.
 
     A text in a loop would else bring in the same paragraph at every sentence.
     """
     order = np.lexsort((starts, content))
-    new = (np.diff(content[order]) != 0) | (np.diff(starts[order]) > PARAGRAPH)
-    return order[np.concatenate([[True], new])], order[np.concatenate([new, [True]])]
+    new = (np.diff(content[order]) != 0) | (np.diff(starts[order]) > PARAGRAPH) | (np.diff(text[order]) != 0)
+    first, last = order[np.concatenate([[True], new])], order[np.concatenate([new, [True]])]
+    by_start = np.argsort(first)
+    return first[by_start], last[by_start]
 
 
 def _paragraph_rows(bands: int):
+    def rows(doc_ids: np.ndarray, words: Words) -> list[np.ndarray]:
+        shingles = words.shingles()
+        starts, opens = words.paragraph_starts(shingles)
+        # A paragraph's content is that of shingles that cover it.
+        covering = [*range(0, PARAGRAPH - SHINGLE, SHINGLE), PARAGRAPH - SHINGLE]
+        content = sum((shingles[starts + at] * MIXERS[k] for k, at in enumerate(covering)), np.zeros(len(starts), np.uint64))
+        ends = starts + PARAGRAPH
+        if len(starts):
+            first, last = _looped(np.searchsorted(words.bounds, starts, "right"), content, starts)
+            content, opens, starts, ends = content[first], opens[first], starts[first], ends[last]
+        similar = band_keys(shingles, starts[opens], starts[opens] + PARAGRAPH, bands)
+        begin, end = words.whole_paragraphs()
+        # Whole paragraphs meet each other only, and not the windows at their own start.
+        whole = band_keys(shingles, begin, end, bands) ^ MIXERS[0]
+        content = np.concatenate([content, slice_hashes(np.append(words.hashes, np.uint64(0)), begin, end)]).view(np.int64)
+        starts, ends = np.concatenate([starts, begin]), np.concatenate([ends, end])
+        text = np.searchsorted(words.bounds, starts, "right") - 1
+        span = (starts - words.bounds[text] << 32) + ends - words.bounds[text]
+        banded = np.concatenate([np.flatnonzero(opens), np.arange(len(opens), len(span))]).repeat(bands)
+        # Every paragraph has its content as a key, for equal ones; these rows have content 0.
+        keys = np.concatenate([content, np.concatenate([similar, whole]).ravel().view(np.int64)])
+        row = np.concatenate([np.arange(len(span)), banded])
+        return [keys, np.concatenate([np.zeros(len(span), np.int64), content[banded]]), doc_ids[text[row]], span[row]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                passages = Passages(text)
-                if doc_id is None or not len(passages.starts):
-                    continue
-                content = passages.contents()
-                first, last = _looped(content, passages.starts)
-                content, opens, starts = content[first], passages.opens_sentence[first], passages.starts[first]
-                span = (starts << 32) + passages.starts[last] + PARAGRAPH
-                similar = band_keys(passages.shingles, starts[opens], starts[opens] + PARAGRAPH, bands)
-                begin, end = passages.wholes.T
-                # Whole paragraphs meet each other only, and not the windows at their own start.
-                whole = band_keys(passages.shingles, begin, end, bands) ^ MIXERS[0]
-                content = np.concatenate([content, passages.hashes(begin, end - begin).view(np.int64)])
-                span = np.concatenate([span, (begin << 32) + end])
-                banded = np.concatenate([np.flatnonzero(opens), np.arange(len(starts), len(span))]).repeat(bands)
-                # Every paragraph has its content as a key, for equal ones; these rows have content 0.
-                keys = np.concatenate([content, np.concatenate([similar, whole]).ravel().view(np.int64)])
-                rows = np.concatenate([np.arange(len(span)), banded])
-                content = np.concatenate([np.zeros(len(span), np.int64), content[banded]])
-                columns = [keys, content, np.full(len(rows), doc_id), span[rows]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id", "span"])
+            for part in text_slices(batch.filter(batch.column("doc_id").is_valid())):
+                found = rows(part.column("doc_id").to_numpy(), Words(part.column("text").to_pylist()))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["key", "content", "doc_id", "span"])
 
     return run
 
 
-def _shingle_sets(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The distinct shingles of each of ``spans`` (``doc_id, span``): ``doc_id, span, shingles``."""
+def _at_spans(docs: DataFrame, spans: DataFrame, values: Callable[[Words], Callable[[int, int, int], tuple]], schema: str) -> DataFrame:
+    """``doc_id, span`` and what ``values`` gives for each of ``spans``, once each.
+
+    ``values`` takes some texts and returns a function of a text's number and the
+    first and end word of a span among all words.
+    """
     wanted = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("doc_id", "wanted_id")
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "spans")
+    arrow = to_arrow_schema(_parse_datatype_string(f"doc_id long, span long, {schema}"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch)):
+            words = Words(part.column("text").to_pylist())
+            value, out = values(words), []
+            for i, (doc_id, spans) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("spans").to_pylist())):
+                low, high = words.bounds[i], words.bounds[i + 1]
+                # Of rows that repeat an id with another text, a span may lie behind the end.
+                out += [(doc_id, s, *value(i, low + (s >> 32), low + (s & END))) for s in spans if low + (s & END) <= high]
+            columns = list(zip(*out)) or [()] * len(arrow)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return texts.mapInArrow(run, f"doc_id long, span long, {schema}").dropDuplicates(["doc_id", "span"])
+
+
+def _shingle_sets(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The distinct shingles of each of ``spans`` (``doc_id, span``): ``doc_id, span, shingles``."""
 
-    def sets(doc_id: int, text: str, spans: list[int]) -> Iterator[tuple]:
-        passages = Passages(text)
-        for span in spans:
-            start, end = span >> 32, span & END
-            if end <= passages.size:
-                shingles = passages.shingles.view(np.int64)[start : end - SHINGLE + 1]
-                yield doc_id, span, np.unique(shingles.astype(np.int32))
+    def values(words: Words):
+        shingles = words.shingles().view(np.int64).astype(np.int32)
+        return lambda text, start, end: (np.unique(shingles[start : end - SHINGLE + 1]),)
 
-    return map_rows(texts, sets, "doc_id long, span long, shingles array<int>").dropDuplicates(["doc_id", "span"])
+    return _at_spans(docs, spans, values, "shingles array<int>")
 
 
 def similar_sets(values: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +255,15 @@ def similar_sets(values: np.ndarray, bounds: np.ndarray, left: np.ndarray, right
     """
     sizes = np.diff(bounds)
     first, group = np.arange(len(sizes)), np.arange(len(sizes))
-    numbers = np.unique(values, return_inverse=True)[1]
+    distinct, numbers = np.unique(values, return_inverse=True)
+    if len(sizes) * len(distinct) <= SMALL:
+        holds = np.zeros((len(sizes), len(distinct)), np.float32)
+        holds[np.repeat(first, sizes), numbers] = 1
+        common = holds @ holds.T
+        meet = (left[:, None] & right) | (right[:, None] & left)
+        near = meet & (common >= SIMILAR * (sizes[:, None] + sizes - common))
+        np.fill_diagonal(near, True)
+        return near.argmax(axis=1), joined_rows(group, *np.nonzero(near))
     held = np.zeros(len(numbers), np.int32)
     for i in np.flatnonzero(left):
         own = numbers[bounds[i] : bounds[i + 1]]
@@ -246,13 +319,11 @@ def similar_paragraphs(docs: DataFrame, banded: DataFrame) -> DataFrame:
     )
 
 
-def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Paragraphs that an earlier document has too, and links between documents that share some.
+def _shared_rows(docs: DataFrame) -> DataFrame:
+    """Paragraphs that a document copies, and distinct ones that share a band with others.
 
-    The first table holds ``doc_id, start, end, kept_id``.  ``start`` counts
-    words from 0; ``end`` is not included, and lies behind the last round where the
-    paragraph goes on in a loop.  ``kept_id`` is a document with a smaller id that
-    holds an equal or similar paragraph.  The second holds two ids a row.
+    Returns ``key, content, doc_id, span, is_copy, first``, where ``first`` is the
+    first place of an equal paragraph.
     """
     rows = docs.select("doc_id", "text").mapInArrow(
         _paragraph_rows(bands_needed()), "key long, content long, doc_id long, span long"
@@ -266,9 +337,12 @@ def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     copied = (F.col("content") == 0) & (F.col("doc_id") != F.col("first.doc_id"))
     leads = (F.col("content") != 0) & F.col("is_shared") & (F.struct("doc_id", "span") == F.col("first"))
-    found = cut_lineage(marked.where(copied | leads).select("key", "content", "doc_id", "span", copied.alias("is_copy"), "first"))
-    similar = cut_lineage(similar_paragraphs(docs, found.where("not is_copy").select("key", "content", "doc_id", "span").distinct()))
-    paragraphs = cut_lineage(
+    return cut_lineage(marked.where(copied | leads).select("key", "content", "doc_id", "span", copied.alias("is_copy"), "first"))
+
+
+def _copied_paragraphs(found: DataFrame, similar: DataFrame) -> DataFrame:
+    """Every paragraph that is equal or similar to an earlier document's, with the first of those."""
+    return cut_lineage(
         found.where("is_copy")
         .select("doc_id", "span", F.struct(F.col("first.doc_id").alias("id"), F.col("first.span").alias("span")).alias("kept"))
         .union(similar.where("other_id < doc_id").select("doc_id", "span", F.struct(F.col("other_id").alias("id"), F.col("other_span").alias("span"))))
@@ -276,12 +350,27 @@ def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min("kept").alias("kept"))
         .select("doc_id", "span", F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(F.lit(END)).alias("end"), F.col("kept.id").alias("kept_id"), F.col("kept.span").alias("kept_span"))
     )
+
+
+def repeated_paragraphs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paragraphs that an earlier document has too, and links between documents that share some.
+
+    The first table holds ``doc_id, start, end, kept_id``.  ``start`` counts
+    words from 0; ``end`` is not included, and lies behind the last round where the
+    paragraph goes on in a loop.  ``kept_id`` is a document with a smaller id that
+    holds an equal or similar paragraph.  The second holds two ids a row.
+    """
+    found = _shared_rows(docs)
+    release_shuffles(docs.sparkSession)
+    similar = cut_lineage(similar_paragraphs(docs, found.where("not is_copy").select("key", "content", "doc_id", "span").distinct()))
+    release_shuffles(docs.sparkSession)
+    paragraphs = _copied_paragraphs(found, similar)
     return extended(docs, paragraphs), paragraphs.select("doc_id", "kept_id").union(similar.select("doc_id", "linked_id")).distinct()
 
 
 def _numbered(spans: DataFrame) -> DataFrame:
-    """Add ``passage``, which is equal for spans of a document that touch or overlap."""
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    """Add ``passage``, which is equal for spans that touch or overlap and that one other document keeps."""
+    in_text = Window.partitionBy("doc_id", "kept_id").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(False)).cast("int")
     return spans.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(in_text)).drop("apart")
@@ -289,17 +378,12 @@ def _numbered(spans: DataFrame) -> DataFrame:
 
 def _words_around(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Hashes of the ``REACH`` words before (nearest first) and after each of ``spans`` (``doc_id, span``)."""
-    wanted = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("doc_id", "wanted_id")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "spans")
 
-    def around(doc_id: int, text: str | None, spans: list[int]) -> Iterator[tuple]:
-        words = (text or "").encode().lower().split()
-        for span in spans:
-            start, end = span >> 32, span & END
-            sides = words[max(0, start - REACH) : start][::-1], words[end : end + REACH]
-            yield doc_id, span, *(np.array([xxhash.xxh64_intdigest(w) for w in side], np.uint64).view(np.int64) for side in sides)
+    def values(words: Words):
+        hashes, bounds = words.hashes.view(np.int64), words.bounds
+        return lambda text, start, end: (hashes[max(bounds[text], start - REACH) : start][::-1], hashes[end : min(bounds[text + 1], end + REACH)])
 
-    return map_rows(texts, around, "doc_id long, span long, before array<long>, after array<long>").dropDuplicates(["doc_id", "span"])
+    return _at_spans(docs, spans, values, "before array<long>, after array<long>")
 
 
 def extended(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
@@ -308,11 +392,12 @@ def extended(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     Equal text that goes on for ``REACH`` words has a paragraph of its own there,
     so no more words are compared, and only at the ends of a passage.
     """
-    whole = Window.partitionBy("doc_id", "passage")
+    whole = Window.partitionBy("doc_id", "kept_id", "passage")
     is_outer = (F.col("start") - F.min("start").over(whole) < REACH) | (F.max("end").over(whole) - F.col("end") < REACH)
     marked = cut_lineage(_numbered(paragraphs).withColumn("is_outer", is_outer))
     outer = marked.where("is_outer")
     around = cut_lineage(_words_around(docs, outer.select("doc_id", "span").union(outer.select("kept_id", "kept_span"))))
+    release_shuffles(docs.sparkSession)
     kept = around.toDF("kept_id", "kept_span", "kept_before", "kept_after")
 
     def equal(side: str) -> Column:
@@ -329,9 +414,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages to cut, so that only the first document with a passage keeps it.
 
     ``docs`` holds ``doc_id, text``; other columns are ignored.  Returns one row
-    per document and passage: ``doc_id, first_word, end_word`` (from 0, end not
-    included), ``kept_id`` (a document with a smaller id that has the passage)
-    and ``component_id`` (the smallest id that shared passages lead to).
+    per document, passage and document that keeps it: ``doc_id, first_word,
+    end_word`` (from 0, end not included), ``kept_id`` (a document with a smaller
+    id that has the passage) and ``component_id`` (the smallest id that shared
+    passages lead to).  Passages from different documents may overlap.
     Documents that repeat nothing have no row; nor do null and short texts, rows
     without an id, and repeats within one document.  Rows that repeat an id are
     read as one document.
@@ -340,12 +426,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     components = connected_components(links)
     return (
         _numbered(paragraphs)
-        .groupBy("doc_id", "passage")
-        .agg(
-            F.min("start").cast("int").alias("first_word"),
-            F.max("end").cast("int").alias("end_word"),
-            F.min("kept_id").alias("kept_id"),
-        )
+        .groupBy("doc_id", "kept_id", "passage")
+        .agg(F.min("start").cast("int").alias("first_word"), F.max("end").cast("int").alias("end_word"))
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id")
         .select("doc_id", "first_word", "end_word", "kept_id", F.col("component").alias("component_id"))
     )
@@ -361,7 +443,7 @@ def cut_words(text: str, spans: list[tuple[int, int]] | None) -> str:
     kept, at = [], 0
     for first, end in sorted(spans):
         kept.append(data[at : begins[first]])
-        at = begins[end] if end < len(begins) else len(data)
+        at = max(at, begins[end] if end < len(begins) else len(data))
     return b"".join([*kept, data[at:]]).decode()
 
 

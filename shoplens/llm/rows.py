@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
@@ -44,6 +46,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that shuffles behind a written table still hold.
+
+    Spark deletes a shuffle's files once the garbage collector of its driver has
+    found that no plan refers to them; a quiet driver would not collect for long.
+    DataFrames that the caller still holds keep the files of what was built on them.
+    """
+    gc.collect()
+    # A plan, what it refers to and the files of that go one after the other, each found by another pass.
+    for _ in range(5):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.2)
+
+
 def hash_share(*columns: Column | str) -> Column:
     """A number in [0, 1) that depends on the values of ``columns`` alone."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)

@@ -185,6 +185,28 @@ def test_edited_copies_are_found_as_by_brute_force(spark):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("small", [0, 1 << 20])
+def test_similar_sets_match_brute_force(monkeypatch, small):
+    monkeypatch.setattr(passage_dedup, "SMALL", small)
+    draw = np.random.default_rng(6)
+    sets = [np.unique(draw.integers(0, 14, 30) + 20 * (i % 3)) for i in range(24)]
+    left, right = np.arange(24) < 15, np.arange(24) > 9
+    near = np.array([[len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    near &= (left[:, None] & right) | (right[:, None] & left)
+    near |= np.eye(24, dtype=bool)
+    first, group = passage_dedup.similar_sets(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), left, right)
+    assert first.tolist() == near.argmax(axis=1).tolist()
+    reached = np.linalg.matrix_power(near.astype(int), 24) > 0
+    assert ((group[:, None] == group) == reached).all()
+
+
+def test_passages_of_two_documents_name_both(spark):
+    one, two = (" ".join(f"{name}{k}" for k in range(60)) for name in "pq")
+    texts = [f"first text {one} goes on", f"second text {two} ends", f"{one} {two}"]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((r.doc_id, r.kept_id, r.first_word, r.end_word) for r in found.collect()) == [(2, 0, 0, 60), (2, 1, 60, 120)]
+
+
 def test_paragraph_with_one_changed_word_is_found(spark):
     texts = []
     for i in range(80):
