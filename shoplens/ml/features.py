@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.customer import membership_code
+from shoplens.operators.ordering import with_position
 from shoplens.schema import CATEGORICAL_COLUMNS
 
 # Numeric inputs of the preprocessing model, in vector order; the four string
@@ -43,6 +44,23 @@ def index_strings(
     )
 
 
+def frequency_indexes(df: DataFrame, columns: Sequence[str] = tuple(CATEGORICAL_COLUMNS)) -> DataFrame:
+    """Add ``<name>_index`` for each column: 0 for the most frequent text, ties alphabetical, null for null.
+
+    The same numbers as those of ``index_strings``, but the texts are numbered by a
+    distributed sort and joined, so columns with any number of them can be indexed.
+    """
+    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("text")) for c in columns]))
+    counts = df.select(texts.alias("value")).select("value.*").where("text is not null").groupBy("name", "text").agg(F.count("*").alias("n"))
+    numbered = with_position(counts, [F.col("name").asc(), F.col("n").desc(), F.col("text").asc()])
+    before = numbered.groupBy("name").agg(F.min("position").alias("first"))
+    dictionary = numbered.join(before, "name").select("name", "text", (F.col("position") - F.col("first")).cast("double").alias("index"))
+    for c in columns:
+        own = dictionary.where(F.col("name") == c).select(F.col("text").alias(c), F.col("index").alias(f"{c}_index"))
+        df = df.join(own, c, "left")
+    return df
+
+
 def assemble_features(columns: Sequence[str], output: str = "features") -> VectorAssembler:
     """Pack columns into one vector, booleans as 0/1; a null is an error."""
     return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid="error")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.customer import is_at_risk
@@ -82,6 +82,24 @@ def refreshed_snapshot(snapshot: DataFrame, usable: DataFrame) -> DataFrame:
     return snapshot.select(*CUSTOMER_COLUMNS).join(latest, "customer_id", "left_anti").unionByName(latest)
 
 
+def customer_history(usable: DataFrame) -> DataFrame:
+    """Which record of each customer was valid from when until when.
+
+    ``usable`` lines that arrived at the same time count as one, the last.  A period
+    begins with a customer's first record and with each that differs from the one
+    before; ``valid_to`` is null for the current one.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    record = F.struct(*CUSTOMER_COLUMNS)
+    return (
+        usable.groupBy("customer_id", F.col("place.arrival_ts").alias("valid_from"))
+        .agg(F.max_by(record, "place").alias("row"))
+        .withColumn("before", F.lag("row").over(in_time))
+        .where(~F.col("row").eqNullSafe(F.col("before")))
+        .select("row.*", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
+    )
+
+
 def obsolete_alerts(items: DataFrame, shoppers: DataFrame) -> DataFrame:
     """At-risk items of the keyed store whose customer is not at risk in any row of ``shoppers``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.customer import DEFAULT_SATISFACTION_SCORES, satisfaction_score
 from shoplens.operators.episodes import at_risk_episodes
-from shoplens.operators.master import checked_lines, customer_master, missing_columns, obsolete_alerts, refreshed_snapshot
+from shoplens.operators.master import checked_lines, customer_history, customer_master, missing_columns, obsolete_alerts, refreshed_snapshot
 from shoplens.operators.messages import MESSAGE_KEYS, parse_csv_messages
 from shoplens.operators.profiling import correlations
 from shoplens.schema import CUSTOMER_COLUMNS
@@ -44,6 +44,11 @@ def snapshot_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/shoppers")
 
 
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's records from the dropped exports with their periods, for reports as of any past day."""
+    return customer_history(checked_lines(spool_lines(spark, data_dir)).where("reason is null"))
+
+
 def inferred_csv_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Names, types and value counts of the columns of all dropped CSV files.
 

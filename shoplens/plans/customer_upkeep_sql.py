@@ -59,6 +59,24 @@ SELECT * FROM latest
 UNION ALL SELECT {", ".join(n for n, _ in _FIELDS)} FROM shoppers WHERE customer_id NOT IN (SELECT customer_id FROM latest)
 """
 
+_NAMES = ", ".join(n for n, _ in _FIELDS)
+CUSTOMER_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT regexp_replace(line, '\\r$', '') AS text, min((arrival_ts, file_path, line_no)) AS place, min(arrival_ts) AS valid_from
+  FROM spool_lines WHERE line_no > 1 GROUP BY text HAVING trim(text) <> ''),
+typed AS (
+  SELECT place, valid_from, f, {", ".join(f"{e} AS {n}" for n, e in _FIELDS)}
+  FROM (SELECT place, valid_from, string_split(text, ',') AS f FROM lines) WHERE len(f) = 11),
+records AS (
+  SELECT * EXCLUDE (place, f), ({_NAMES}) AS record FROM typed
+  WHERE customer_id IS NOT NULL
+    AND {" AND ".join(f"(f[{i}] = '' OR {n} IS NOT NULL)" for i, (n, _) in enumerate(_FIELDS, 1))}
+  QUALIFY row_number() OVER (PARTITION BY customer_id, valid_from ORDER BY place DESC) = 1),
+periods AS (
+  SELECT * FROM records QUALIFY record IS DISTINCT FROM lag(record) OVER (PARTITION BY customer_id ORDER BY valid_from))
+SELECT {_NAMES}, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to FROM periods
+"""
+
 INFERRED_CSV_SCHEMA_SQL = """
 WITH split AS (
   SELECT file_path, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f,

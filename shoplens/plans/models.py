@@ -34,7 +34,7 @@ from shoplens.ml.features import (
     as_array,
     feature_scales,
     fit_preprocessing,
-    index_strings,
+    frequency_indexes,
     load_pipeline,
     save_pipeline,
     split_side,
@@ -59,9 +59,7 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[Da
 
 
 def string_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = complete_rows(spark, data_dir)
-    model = index_strings().fit(rows)
-    return model.transform(rows).select(
+    return frequency_indexes(complete_rows(spark, data_dir)).select(
         "customer_id", "gender_index", "city_index", "membership_type_index", "satisfaction_level_index"
     )
 

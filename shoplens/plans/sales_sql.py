@@ -64,3 +64,24 @@ SELECT [a] AS antecedent, b AS consequent, pairs.n AS n_baskets, pairs.n / x.n A
 FROM pairs JOIN holding x ON a = x.product_id JOIN holding y ON b = y.product_id, total
 WHERE pairs.n >= 2 AND pairs.n * 10000 >= baskets AND pairs.n * 10 >= x.n
 """
+
+SEGMENT_AFFINITY_SQL = """
+WITH members AS (
+    SELECT DISTINCT customer_id, membership_type, city,
+           CASE WHEN age < 35 THEN 'Under 35' WHEN age <= 50 THEN 'Between 35-50' ELSE 'Over 50' END AS age_group
+    FROM shoppers
+), bought AS (
+    SELECT DISTINCT user_id AS customer_id, upper(trim(product_id)) AS product_id FROM purchases
+    WHERE product_id IS NOT NULL AND count > 0 AND user_id IN (SELECT customer_id FROM shoppers)
+), joined AS (
+    SELECT hash(membership_type, age_group, city) AS segment, * FROM members JOIN bought USING (customer_id)
+), segments AS (
+    SELECT segment, count(DISTINCT customer_id) AS n FROM joined GROUP BY ALL
+), sold AS (
+    SELECT product_id, count(*) AS n FROM bought GROUP BY ALL
+)
+SELECT membership_type, age_group, city, j.product_id, count(*) AS n_buyers, count(*) / any_value(s.n) AS buyer_share,
+       count(*) / any_value(s.n) / (any_value(p.n) / (SELECT count(DISTINCT customer_id) FROM bought)) AS lift
+FROM joined j JOIN segments s USING (segment) JOIN sold p ON p.product_id = j.product_id
+GROUP BY membership_type, age_group, city, j.product_id
+"""

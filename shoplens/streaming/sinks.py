@@ -10,12 +10,13 @@ checkpoint resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoplens.sinks.files import write_jdbc
 from shoplens.streaming.io import batch_table_writer
 from shoplens.streaming.reports import MESSAGE_KEYS, batched_city_parts, batched_segment_parts, stream_at_risk
 
@@ -64,15 +65,39 @@ def archive_stream(
     return start(writer, checkpoint, available_now, interval)
 
 
+def replace_batch(spark: SparkSession, url: str, table: str, staging: str, columns: Sequence[str], batch_id: int) -> None:
+    """Put the rows of ``staging`` into ``table`` in one transaction, in place of any that ``batch_id`` left before."""
+    names = ", ".join(f'"{c}"' for c in columns)
+    connection = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        statement.executeUpdate(f'DELETE FROM {table} WHERE "batch_id" = {batch_id}')
+        statement.executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
 def jdbc_batch_writer(url: str, table: str, max_writers: int = 5, **properties: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that appends a batch to a relational table with its ``batch_id``."""
+    """A ``foreachBatch`` function that puts each batch into a relational table once, with its ``batch_id``.
+
+    The executors fill a staging table, ``<table>_staging``, and one transaction
+    moves its rows over.  So readers see a batch wholly or not at all, and a batch
+    that is replayed after a failure replaces its own rows.  ``url`` must hold all
+    that the database needs to let the Spark driver in.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(max_writers)
-        writer = rows.write.format("jdbc").option("url", url).option("dbtable", table)
-        for k, v in properties.items():
-            writer = writer.option(k, v)
-        writer.mode("append").save()
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        staging = f"{table}_staging"
+        # Without rows, this only creates the table if there is none yet.
+        write_jdbc(rows.limit(0), url, table, "append", 1, properties)
+        write_jdbc(rows, url, staging, "overwrite", max_writers, properties)
+        replace_batch(batch.sparkSession, url, table, staging, rows.columns, batch_id)
 
     return write
 
@@ -87,10 +112,10 @@ def stream_to_jdbc(
     interval: str | None = None,
     **properties: str,
 ) -> StreamingQuery:
-    """Append each batch's updated groups to a table, which becomes a changelog.
+    """Write each batch's updated groups to a table, which becomes a changelog.
 
-    Rows carry their ``batch_id``, so readers take the latest row per key and
-    a batch replayed after a failure is recognisable by its id.
+    Rows carry their ``batch_id``, so readers take the latest row per key.  Every
+    batch is in the table once, however often it is replayed.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(
         jdbc_batch_writer(url, table, max_writers, **properties)

@@ -5,7 +5,9 @@ from comparison import rows_of
 from customer_rows import ROWS, shopper_frame
 from pyspark.sql import functions as F
 
+from shoplens.ml.features import frequency_indexes, index_strings
 from shoplens.ml.pca import project_pca
+from shoplens.operators.master import checked_lines, customer_history
 from shoplens.operators.messages import parse_csv_messages, parse_json_messages, split_messages
 from shoplens.operators.profiling import preview
 from shoplens.operators.scoring import (
@@ -17,7 +19,7 @@ from shoplens.operators.scoring import (
 )
 from shoplens.session import new_work_dir
 from shoplens.streaming.reports import parse_stream
-from shoplens.streaming.sinks import await_query, count_batched_reports, land_events, stream_to_jdbc
+from shoplens.streaming.sinks import await_query, count_batched_reports, jdbc_batch_writer, land_events, stream_to_jdbc
 
 
 def test_preview_orders_then_limits(spark):
@@ -114,7 +116,11 @@ def test_stream_to_jdbc_appends_changelog(spark):
     await_query(q)
     table = spark.read.format("jdbc").option("url", url).option("dbtable", "city_spend").option("driver", "org.apache.derby.jdbc.EmbeddedDriver").load()
     batch = spark.read.parquet(src).groupBy("city").agg(F.sum("spend").alias("spend"))
-    assert rows_of(table.drop("BATCH_ID").toDF("city", "spend")) == rows_of(batch)
+    assert rows_of(table.drop("batch_id")) == rows_of(batch)
+    write = jdbc_batch_writer(url, "city_spend", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    for batch_id in (0, 1, 1):
+        write(batch, batch_id)
+    assert sorted(r["batch_id"] for r in table.collect()) == [k for k in (0, 1) for _ in range(batch.count())]
 
 
 def test_land_events_buckets_by_day_and_ten_minutes(spark):
@@ -126,3 +132,24 @@ def test_land_events_buckets_by_day_and_ten_minutes(spark):
     await_query(land_events(stream, f"{work}/landed", f"{work}/checkpoint", max_records=1, available_now=True))
     got = spark.read.schema("value string, day string, bucket string").text(f"{work}/landed").collect()
     assert sorted((r.day, r.bucket, r.value) for r in got) == [("26-07-01", "1000", "a"), ("26-07-01", "1010", "b"), ("26-07-02", "2350", "c")]
+
+
+def test_distributed_indexes_equal_those_of_the_indexer(spark):
+    texts = ["b", "a", "b", "é", "a", "c", "", "b"]
+    df = spark.createDataFrame([(i, t, texts[-i]) for i, t in enumerate(texts)], "id int, city string, gender string")
+    columns = ["city", "gender"]
+    expected = index_strings(columns).fit(df).transform(df).select("id", "city_index", "gender_index")
+    assert rows_of(frequency_indexes(df, columns).select(*expected.columns)) == rows_of(expected)
+    empty = frequency_indexes(df.withColumn("city", F.lit(None).cast("string")), columns)
+    assert empty.where("city_index is null and gender_index is not null").count() == len(texts)
+
+
+def test_history_starts_a_period_with_each_change(spark):
+    # Made-up records of one customer.
+    def line(city):
+        return f"7,Female,30,{city},Gold,10.5,2,4.5,TRUE,3,Satisfied"
+
+    rows = [("a", 2, line("Ulm"), "2026-07-01"), ("b", 2, line("Bonn") + "\r", "2026-07-02"), ("c", 2, line("Ulm"), "2026-07-03"), ("c", 3, line("Kiel"), "2026-07-03"), ("d", 2, "7,broken", "2026-07-04")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string, ts string").withColumn("arrival_ts", F.col("ts").cast("timestamp_ntz"))
+    found = customer_history(checked_lines(lines).where("reason is null")).orderBy("valid_from").collect()
+    assert [(r.city, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found] == [("Ulm", 1, 2), ("Bonn", 2, 3), ("Kiel", 3, None)]
