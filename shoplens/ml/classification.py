@@ -15,10 +15,13 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.customer import is_at_risk
 from shoplens.ml.features import assemble_features, index_strings, scale_features
+from shoplens.operators.master import missing_columns, stripped
 
 LABEL = "satisfaction_level"
 MODELS_AT_ONCE = 5
@@ -73,6 +76,35 @@ def predict_satisfaction(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return to_text.transform(model.transform(hidden)).withColumnRenamed("_truth", LABEL)
 
 
+def estimate_missing_satisfaction(rows: DataFrame) -> DataFrame:
+    """The likely satisfaction of customers who gave none, learned from all complete rows.
+
+    A number that such a customer lacks counts as the mean of the complete rows, and a
+    missing text as one never seen.  Returns ``customer_id, days_since_last_purchase,
+    predicted, probability, probably_at_risk``; without any complete row the
+    prediction is null.
+    """
+    numeric = [c for c in CLASSIFIER_FEATURES if not c.endswith("_index")]
+    asked = rows.where(F.coalesce(stripped(LABEL), F.lit("")) == "").withColumn("recency", F.col("days_since_last_purchase"))
+    as_numbers = {c: F.col(c).cast("double") for c in numeric}
+    complete = rows.where(F.size(missing_columns()) == 0).withColumns(as_numbers)
+    # Rounded, so that the order in which rows are summed does not show.
+    means = complete.agg(*[F.round(F.avg(c), 2).alias(c) for c in numeric]).first().asDict()
+    if means[numeric[0]] is None:
+        found = asked.withColumns({"predicted": F.lit(None).cast("string"), "likelihood": F.lit(None).cast("double")})
+    else:
+        predictions = predict_satisfaction(fit_classifier(complete), asked.withColumns(as_numbers).fillna(means))
+        likelihood = F.get(vector_to_array("probability"), F.col("prediction").cast("int"))
+        found = predictions.withColumn("likelihood", likelihood)
+    return found.select(
+        "customer_id",
+        F.col("recency").alias("days_since_last_purchase"),
+        "predicted",
+        F.col("likelihood").alias("probability"),
+        F.coalesce(is_at_risk(recency="recency", satisfaction="predicted"), F.lit(False)).alias("probably_at_risk"),
+    )
+
+
 def accuracy(predictions: DataFrame, label: str = LABEL, predicted: str = "predicted") -> DataFrame:
     """One row: test rows and the share predicted correctly."""
     return predictions.agg(

@@ -16,6 +16,7 @@ from shoplens.ml.classification import (
     classifier_pipeline,
     confusion_matrix,
     cross_validate,
+    estimate_missing_satisfaction,
     fit_classifier,
     predict_satisfaction,
 )
@@ -147,6 +148,11 @@ def highest_spending_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.where(F.col("prediction") == F.lit(top)).select(*columns)
 
 
+def missing_satisfaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted satisfaction of customers who gave none, to find those at risk whom the at-risk report cannot see."""
+    return estimate_missing_satisfaction(shoppers(spark, data_dir).select(*CUSTOMER_COLUMNS))
+
+
 @dataclass
 class Classified:
     predictions: DataFrame

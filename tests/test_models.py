@@ -1,13 +1,15 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from shoplens.ml.classification import accuracy, confusion_matrix, fit_classifier, predict_satisfaction
+from shoplens.ml.classification import accuracy, confusion_matrix, estimate_missing_satisfaction, fit_classifier, predict_satisfaction
 from shoplens.ml.clustering import cluster_customers, cluster_report, silhouette
 from shoplens.ml.features import split_side, train_test_split
 from shoplens.ml.forest import fit_isolation_forest, load_forest, save_forest, score_anomalies
 from shoplens.ml.pca import fit_pca, project
-from shoplens.schema import CUSTOMER_SCHEMA
+from shoplens.operators.master import missing_columns
+from shoplens.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
 from shoplens.session import new_work_dir
+from shoplens.sources.tables import shoppers
 
 
 def _customers(spark, n=400, seed=0):
@@ -88,3 +90,22 @@ def test_pca_matches_numpy(spark):
         assert np.allclose(a, b, atol=1e-8)
     proj = project(df, mean, comps).select("pc1", "pc2").toPandas()
     assert abs(proj["pc1"].mean()) < 1e-8 and proj["pc1"].var() >= proj["pc2"].var()
+
+
+def test_missing_satisfaction_is_estimated_from_complete_rows(spark, data_root):
+    # Levels of every fifth complete customer are blanked, so that the estimates can be judged.
+    rows = shoppers(spark, f"{data_root}/sf0.01").select(*CUSTOMER_COLUMNS)
+    complete = rows.where(F.size(missing_columns()) == 0).dropDuplicates(["customer_id"])
+    hidden = F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0
+    blanked = complete.withColumn("satisfaction_level", F.when(hidden, " ").otherwise(F.col("satisfaction_level")))
+    lacking = complete.limit(3).select(*[F.lit(None).cast(t).alias(n) if n != "customer_id" else F.lit(-1).cast(t).alias(n) for n, t in complete.dtypes])
+    found = estimate_missing_satisfaction(blanked.union(lacking)).persist()
+    assert found.where("customer_id = -1 and predicted is not null and not probably_at_risk").count() == 3
+    assert found.where("probability < 0.33 or probability > 1").isEmpty()
+    truth = complete.where(hidden).select("customer_id", "satisfaction_level")
+    judged = found.join(truth, "customer_id")
+    assert judged.count() == truth.count()
+    most_frequent = truth.groupBy("satisfaction_level").count().agg(F.max("count")).first()[0]
+    assert judged.where("predicted = satisfaction_level").count() >= 0.95 * most_frequent
+    nothing = estimate_missing_satisfaction(lacking).collect()
+    assert [(r.predicted, r.probability, r.probably_at_risk) for r in nothing] == [(None, None, False)] * 3
