@@ -33,20 +33,22 @@ MARK = re.compile("[" + "".join(CLOSED_BY) + "]")
 def quoted_places(text: str) -> bytearray:
     """For each character of ``text``, 1 if it stands between an opening mark and the one that closes it."""
     inside = bytearray(len(text))
-    opened: list[tuple[str, int]] = []
+    # Places of the marks that are still open, for each kind of mark.
+    opened: dict[str, list[int]] = {mark: [] for mark in CLOSED_BY}
     for found in MARK.finditer(text):
         mark, at = found[0], found.start()
         before, after = text[at - 1 : at], text[at + 1 : at + 2]
-        level = next((k for k in range(len(opened) - 1, -1, -1) if mark in CLOSED_BY[opened[k][0]]), None)
-        if level is not None and not (mark == '"' and before.isspace() and after.isalnum()):
-            start = opened[level][1]
+        start = max((opened[o][-1] for o in CLOSED_BY if opened[o] and mark in CLOSED_BY[o]), default=None)
+        if start is not None and not (mark == '"' and before.isspace() and after.isalnum()):
             inside[start:at] = b"\1" * (at - start)
-            del opened[level:]
+            for places in opened.values():
+                while places and places[-1] >= start:
+                    places.pop()
         elif mark not in EITHER or (after and not after.isspace() and not before.isalnum()):
             # A straight mark that opens while another is open shows that the other was never closed.
             if mark == '"':
-                opened = [o for o in opened if o[0] != mark]
-            opened.append((mark, at))
+                opened[mark].clear()
+            opened[mark].append(at)
     return inside
 
 
@@ -135,7 +137,9 @@ class FuzzyLexicon:
             return 0.01
         lowered = text.lower()
         inside = quoted_places(lowered)
-        plain = {place[0] for place in WORD.finditer(lowered) if place[0] in hits and not inside[place.start()]}
+        outside = {place[0] for place in WORD.finditer(lowered) if not inside[place.start()]}
+        # A text that is nothing but a quotation reports on nobody and speaks for itself.
+        plain = hits.keys() & outside if outside else hits.keys()
         innocent, quoted = 1.0, 0.0
         for word, (term, edits) in hits.items():
             weight = self.weights[term][edits]

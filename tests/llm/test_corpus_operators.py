@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -137,9 +138,11 @@ def test_aliases_of_blocked_urls_are_blocked(spark):
         (5, "http://fine.net/d", "<link href='/c' rel='canonical'>"),
         (6, None, link.format("http://bad.com/x")),
         (7, "bad.com/x", None),
+        (8, "http://bad.com/y?a=1&b=2", ""),
+        (9, "http://far.net/e", link.format("http://bad.com/y?a=1&amp;b=2")),
     ]
     found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
-    assert dict(found.select("page_id", "verdict").collect()) == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
+    assert dict(found.select("page_id", "verdict").collect()) == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "block", 9: "block"}
 
 
 def test_page_text_drops_menus_and_shared_lines(spark):
@@ -263,6 +266,16 @@ def test_rule_statistics_match_their_definition():
         assert (found["n_symbols"], found["n_dup_lines"]) == (text.count("#"), len(lines) - len(set(lines)))
 
 
+def test_quotations_close_in_any_order_and_many_open_marks_are_quick():
+    words = toxicity.FuzzyLexicon({"gromple": (0.95, 0.8)})
+    assert words.score('"You gromple!"') > 0.9 and words.score("«you gromple»") > 0.9
+    assert words.score("he said «they wrote “gromple” there» once") < 0.5 < words.score("he said «they wrote “x” there» gromple")
+    assert bytes(toxicity.quoted_places("a «b “c» d” e")) == bytes([0, 0, 1, 1, 1, 1, 1, 0, 0, 0, 0, 0, 0])
+    began = time.monotonic()
+    assert words.score("“a " * 50_000 + "gromple") > 0.9
+    assert time.monotonic() - began < 1
+
+
 def test_misspelled_terms_count_and_quotations_count_less(spark):
     words = toxicity.FuzzyLexicon({"gromple": (0.95, 0.8), "zarq*": (0.9, 0.0)})
     assert words.match("gromple") == ("gromple", 0) and words.match("zarquish") == ("zarq*", 0)
