@@ -10,6 +10,7 @@ rule blocks one, else allowed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html import unescape
 from typing import NamedTuple
 from urllib.parse import urljoin
 
@@ -51,7 +52,7 @@ def rule_column(rules: Sequence[Rule]) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges ``url, target`` that the ``html`` of ``pages`` states: its canonical link and its redirect.
 
-    Relative addresses are resolved; fragments do not count.
+    Relative addresses are resolved and character references decoded; fragments do not count.
     """
     value = r"""\s*=\s*["']?"""
     tags = F.regexp_extract_all("html", F.lit(r"(?is)(<(?:link|meta)\s[^>]*>)"), 1)
@@ -71,7 +72,7 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def _resolve(url: str, target: str) -> str | None:
     try:
-        return urljoin(url, target)
+        return urljoin(url, unescape(target))
     except ValueError:
         return None
 
