@@ -17,6 +17,7 @@ from shoplens.schema import ALERT_COLUMNS, CUSTOMER_COLUMNS
 from shoplens.session import new_work_dir
 from shoplens.sinks.files import append_table
 from shoplens.sinks.messages import format_csv_messages
+from shoplens.sinks.rolled_files import land_rolled
 from shoplens.sinks.store import (
     STORE_COLUMNS,
     as_items,
@@ -167,6 +168,14 @@ def object_store_report_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/store")
 
 
+def rolled_landing_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the lines of dropped files in daily text files of bounded length, size and age.
+
+    With the same ``out_dir``, a later run lands only lines that are new.
+    """
+    return land_rolled(spool_lines(spark, data_dir), out_dir or new_work_dir(spark, "rolled-landing"))
+
+
 def customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row as a standard-CSV message text."""
     return format_csv_messages(shoppers(spark, data_dir))
