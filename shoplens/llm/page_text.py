@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.rows import cut_lineage, map_rows
 from shoplens.llm.url_filter import url_parts
 from shoplens.operators.ordering import with_position
+from shoplens.session import new_work_dir
 
 #: Elements whose content is never main text.
 LEFT_OUT = set("nav header footer aside form script style noscript template iframe button select textarea svg head title menu dialog".split())
@@ -165,32 +166,35 @@ def template_lines(lines: list, beside: list[list]) -> list[int]:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Template lines of each content: ``host, content, template`` (places of lines), where there are any.
+    """Lines to delete from each content: ``host, content, template`` (their places), where there are any.
 
-    ``pages`` holds ``host, path, content`` (a hash of all lines) and ``marks`` (one of
-    each line).  Copies count as one page, so none is compared with itself.
+    ``pages`` holds ``host, path, content`` (a hash of all lines), ``marks`` (one of each
+    line) and ``inside`` (which stand in an article, and stay).  Copies count as one page, so none is compared with itself.
     """
-    contents = pages.where("host != ''").groupBy("host", "content").agg(F.min("path").alias("path"), F.any_value("marks").alias("marks"))
+    contents = pages.where("host != ''").groupBy("host", "content").agg(
+        F.min("path").alias("path"), F.any_value(F.struct("marks", "inside")).alias("lines")
+    )
     placed = with_position(contents, [F.col(c).asc() for c in ("host", "path", "content")])
     # Each page goes to the places around it, so that a large host is spread over all tasks.
     steps = F.explode(F.sequence(F.lit(-REACH), F.lit(REACH))).alias("step")
-    sent = placed.select("host", "content", "marks", "position", steps).withColumn("place", F.col("position") + F.col("step"))
-    met = sent.groupBy("place").agg(F.collect_list(F.struct("step", "host", "content", "marks")).alias("met"))
+    sent = placed.select("host", "content", "lines.*", "position", steps).withColumn("place", F.col("position") + F.col("step"))
+    met = sent.groupBy("place").agg(F.collect_list(F.struct("step", "host", "content", "marks", "inside")).alias("met"))
 
     def compare(met: list[dict]) -> Iterator[tuple]:
         for own in met:
             if own["step"] == 0:
                 beside = [x["marks"] for x in met if x["step"] != 0 and x["host"] == own["host"]]
-                if template := template_lines(own["marks"], beside):
+                template = [place for place in template_lines(own["marks"], beside) if not own["inside"][place]]
+                if template:
                     yield own["host"], own["content"], template
 
     return map_rows(met.select("met"), compare, "host string, content long, template array<int>")
 
 
-def main_text(lines: list[str], in_article: list[bool], template: list[int] | None) -> str:
-    """Join all lines but those of the site's template; lines of an article always stay."""
+def main_text(lines: list[str], template: list[int] | None) -> str:
+    """Join all lines but those of the site's template."""
     left_out = set(template or ())
-    return "\n".join(line for i, line in enumerate(lines) if in_article[i] or i not in left_out)
+    return "\n".join(line for i, line in enumerate(lines) if i not in left_out)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -210,9 +214,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host, path = url_parts()
     read_pages = map_rows(pages.select("page_id", "url", "html"), read, "page_id long, url string, lines array<string>, inside array<boolean>")
     placed = cut_lineage(read_pages.withColumns({"host": host, "path": path, "content": F.xxhash64("lines")}))
-    templates = site_templates(placed.select("host", "path", "content", F.transform("lines", lambda x: F.xxhash64(x)).alias("marks")))
+    marks = F.transform("lines", lambda x: F.xxhash64(x)).alias("marks")
+    # Written first: with its size known, Spark sends a small table to the pages instead of dealing out all their text.
+    written = f"{new_work_dir(pages.sparkSession, 'page-templates')}/templates"
+    site_templates(placed.select("host", "path", "content", "inside", marks)).write.parquet(written)
+    templates = pages.sparkSession.read.parquet(written)
     return map_rows(
-        placed.join(templates, ["host", "content"], "left").select("page_id", "url", "lines", "inside", "template"),
-        lambda page_id, url, lines, inside, template: [(page_id, url, text := main_text(lines, inside, template), len(text))],
+        placed.join(templates, ["host", "content"], "left").select("page_id", "url", "lines", "template"),
+        lambda page_id, url, lines, template: [(page_id, url, text := main_text(lines, template), len(text))],
         "page_id long, url string, text string, n_chars long",
     )
