@@ -26,10 +26,10 @@ from shoplens.ml.clustering import (
     cluster_report,
     cluster_samples,
     cluster_sizes,
-    elbow_curve,
     scaled_cluster_features,
     silhouette,
 )
+from shoplens.ml.elbow import elbow_curve
 from shoplens.ml.features import (
     CLUSTER_FEATURES,
     as_array,
