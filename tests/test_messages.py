@@ -1,12 +1,14 @@
 import json
 import math
 
+import pytest
 from comparison import rows_of
 from customer_rows import shopper_frame
 from pyspark.sql import functions as F
 
 from shoplens.functions.documents import floats_to_decimal, json_document
 from shoplens.functions.messages import csv_message_fields, csv_message_text_fields, json_message_fields
+from shoplens.operators.messages import checked_messages, parse_csv_messages
 from shoplens.schema import CUSTOMER_COLUMNS, CUSTOMER_DDL
 from shoplens.sinks.messages import format_csv_messages
 from shoplens.sources.files import csv_file_records
@@ -93,3 +95,12 @@ def test_spool_records(spark):
     assert got[("f1", 1)].city == "Comma, Town" and got[("f1", 1)].satisfaction_level is None
     assert got[("f1", 1)].discount_applied is True
     assert got[("f1", 2)].age == 4 and got[("f1", 2)].city is None
+
+
+@pytest.mark.parametrize("read", [parse_csv_messages, checked_messages])
+def test_a_filter_reads_no_message_twice(spark, read):
+    """The fields of a message are found once, however many of them a later filter names."""
+    messages = spark.createDataFrame([], "msg_partition int, msg_offset bigint, value binary")
+    usable = read(messages).where("customer_id > 0 and age > 0 and city != '' and total_spend > 0 and satisfaction_level != ''")
+    filters = [line for line in usable._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("split(" in line for line in filters)
