@@ -12,6 +12,7 @@ from shoplens.operators.messages import checked_messages, parse_csv_messages
 from shoplens.schema import CUSTOMER_COLUMNS, CUSTOMER_DDL
 from shoplens.sinks.messages import format_csv_messages
 from shoplens.sources.files import csv_file_records
+from shoplens.streaming.reports import parse_stream
 
 # Made-up raw messages: a clean line, a carriage return, a cut-short line,
 # a bad age, extra fields, a JSON object and a null value.
@@ -97,7 +98,7 @@ def test_spool_records(spark):
     assert got[("f1", 2)].age == 4 and got[("f1", 2)].city is None
 
 
-@pytest.mark.parametrize("read", [parse_csv_messages, checked_messages])
+@pytest.mark.parametrize("read", [parse_csv_messages, checked_messages, parse_stream])
 def test_a_filter_reads_no_message_twice(spark, read):
     """The fields of a message are found once, however many of them a later filter names."""
     messages = spark.createDataFrame([], "msg_partition int, msg_offset bigint, value binary")
