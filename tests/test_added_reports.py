@@ -1,5 +1,6 @@
-"""Vertex degrees, cluster sizes and profiles, and the anomalous-row review list."""
+"""Vertex degrees, cluster sizes and profiles, the anomalous-row review list and segment affinity."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from test_graph import LINES, _brute_edges, _tx
 
 from shoplens.ml.clustering import cluster_profiles, cluster_sizes
+from shoplens.operators import sales
 from shoplens.operators.graph import graph_vertices, purchase_edges, vertex_degrees
 from shoplens.plans import models
 
@@ -50,3 +52,15 @@ def test_cluster_size_report_covers_every_clustered_customer(spark, small_dir):
     assert sum(r.customers for r in got) == assigned.count()
     assert sum(r.percent for r in got) == pytest.approx(100.0)
     assert [r.cluster for r in got] == sorted(r.cluster for r in got)
+
+
+def test_segment_affinity_spreads_customers_by_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(sales, "TASK_LINES", 10)
+    shoppers = spark.range(8).selectExpr("id AS customer_id", "'Gold' AS membership_type", "30 AS age", "concat('C', id % 2) AS city")
+    # Customers 0 to 3 buy product A, and the even ones B; each line is there five times.
+    lines = [(u, p, 1) for u in range(4) for p in ("A", " b")[: 2 - u % 2]] * 5
+    found = sales.segment_affinity(shoppers, spark.createDataFrame(lines, "user_id long, product_id string, count int"))
+    assert {(r.city, r.product_id, r.n_buyers, r.buyer_share, r.lift) for r in found.collect()} == {
+        ("C0", "A", 2, 1.0, 1.0), ("C1", "A", 2, 1.0, 1.0), ("C0", "B", 2, 1.0, 2.0)
+    }
+    assert "hashpartitioning(customer_id, 3)" in re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
