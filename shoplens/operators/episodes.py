@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.customer import is_at_risk
 
 
-def at_risk_episodes(messages: DataFrame) -> DataFrame:
+def at_risk_episodes(messages: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per unbroken run of at-risk messages of a customer.
 
     ``messages`` are parsed, with ``msg_ts, msg_partition, msg_offset``, each once;
@@ -17,14 +17,17 @@ def at_risk_episodes(messages: DataFrame) -> DataFrame:
 
     Runs are first found within each hour of a customer, so that one customer with
     very many messages is spread over many tasks.  Only the first and last run of an
-    hour can go on in another hour; these are joined up per customer.
+    hour can go on in another hour; these are joined up per customer.  The hours are
+    dealt over ``tasks`` tasks, by default as Spark chooses; a number that follows the
+    messages keeps what a task sorts from growing with them.
     """
     known = messages.dropna(subset=["customer_id", "days_since_last_purchase", "satisfaction_level"])
     hour = ["customer_id", "hour"]
     in_hour = Window.partitionBy(*hour).orderBy("msg_ts", "msg_partition", "msg_offset")
     turns = F.col("at_risk") != F.lag("at_risk").over(in_hour)
+    known = known.select("customer_id", "msg_ts", "msg_partition", "msg_offset", F.date_trunc("hour", "msg_ts").alias("hour"), is_at_risk().alias("at_risk"))
     runs = (
-        known.select("customer_id", "msg_ts", "msg_partition", "msg_offset", F.date_trunc("hour", "msg_ts").alias("hour"), is_at_risk().alias("at_risk"))
+        (known.repartition(tasks, *hour) if tasks else known)
         .withColumn("turn", F.coalesce(turns, F.lit(False)).cast("int"))
         .withColumn("run", F.sum("turn").over(in_hour))
         .groupBy(*hour, "run", "at_risk")

@@ -5,6 +5,8 @@ Each job is a function of (spark, data_dir) returning a DataFrame.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from shoplens.session import new_work_dir
 from shoplens.sources.headed_csv import headed_records, inferred_schema, typed_records
 from shoplens.sources.tables import shopper_messages, shoppers, spool_lines, store_items
 
+#: Messages that one task puts in order.
+TASK_MESSAGES = 1_000_000
+
 
 def customer_master_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One clean, current record per customer.
@@ -65,8 +70,9 @@ def inferred_csv_schema(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def at_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each customer became at risk, for how many messages, and when they recovered."""
-    messages = shopper_messages(spark, data_dir).dropDuplicates(list(MESSAGE_KEYS))
-    return at_risk_episodes(parse_csv_messages(messages, keep=(*MESSAGE_KEYS, "msg_ts")))
+    delivered = shopper_messages(spark, data_dir)
+    messages = parse_csv_messages(delivered.dropDuplicates(list(MESSAGE_KEYS)), keep=(*MESSAGE_KEYS, "msg_ts"))
+    return at_risk_episodes(messages, tasks=math.ceil(delivered.count() / TASK_MESSAGES) or 1)
 
 
 def obsolete_at_risk_items(spark: SparkSession, data_dir: str) -> DataFrame:
