@@ -8,6 +8,7 @@ mapped back to the label text.
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -166,20 +167,26 @@ def cross_validate(rows: DataFrame, candidates: dict[str, Estimator], folds: int
     fold = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(folds))
     dealt = rows.withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def count_right(task: tuple[int, str]) -> int:
-        held_out, name = task
-        model = classifier_pipeline(classifier=candidates[name]).fit(dealt.where(F.col("fold") != held_out))
-        predicted = predict_satisfaction(model, dealt.where(F.col("fold") == held_out))
-        return predicted.where(F.col(LABEL) == F.col("predicted")).count()
-
-    right = dict.fromkeys(candidates, 0)
+    def count_right(held_out: int) -> dict[str, int]:
+        others, own = dealt.where(F.col("fold") != held_out), dealt.where(F.col("fold") == held_out)
+        # The candidates differ in the last stage only, so the rows are prepared once for all of them.
+        prepare = Pipeline(stages=classifier_pipeline().getStages()[:-1]).fit(others)
+        prepared = prepare.transform(others).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        right = {}
+        for name, classifier in candidates.items():
+            predicted = predict_satisfaction(PipelineModel([*prepare.stages, classifier.fit(prepared)]), own)
+            right[name] = predicted.where(F.col(LABEL) == F.col("predicted")).count()
+        prepared.unpersist()
+        return right
+
+    right = Counter(dict.fromkeys(candidates, 0))
     try:
         total = dealt.count()
-        tasks = [(r[0], name) for r in dealt.select("fold").distinct().collect() for name in candidates]
+        held_out = [r[0] for r in dealt.select("fold").distinct().collect()]
         # Each fit is a chain of short jobs, so several run side by side.
         with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
-            for (_, name), n in zip(tasks, pool.map(inheritable_thread_target(rows.sparkSession)(count_right), tasks)):
-                right[name] += n
+            for found in pool.map(inheritable_thread_target(rows.sparkSession)(count_right), held_out):
+                right.update(found)
     finally:
         dealt.unpersist()
     best = max(right, key=right.get)

@@ -1,6 +1,8 @@
 import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from shoplens.ml import classification
 from shoplens.ml.classification import accuracy, confusion_matrix, estimate_missing_satisfaction, fit_classifier, predict_satisfaction
 from shoplens.ml.clustering import cluster_customers, cluster_report, silhouette
 from shoplens.ml.features import split_side, train_test_split
@@ -109,3 +111,14 @@ def test_missing_satisfaction_is_estimated_from_complete_rows(spark, data_root):
     assert judged.where("predicted = satisfaction_level").count() >= 0.95 * most_frequent
     nothing = estimate_missing_satisfaction(lacking).collect()
     assert [(r.predicted, r.probability, r.probably_at_risk) for r in nothing] == [(None, None, False)] * 3
+
+
+def test_cross_validation_prepares_each_fold_once(spark, monkeypatch):
+    prepared = []
+    index_strings = classification.index_strings
+    monkeypatch.setattr(classification, "index_strings", lambda *a, **b: prepared.append(a) or index_strings(*a, **b))
+    trees = {str(depth): DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=depth) for depth in (0, 3)}
+    found = {r.model: r for r in classification.cross_validate(_customers(spark, 90), trees, folds=2).collect()}
+    assert len(prepared) == 2
+    assert found["3"].chosen and found["3"].accuracy == 1.0 and found["0"].accuracy < 0.5
+    assert found["0"].n_rows == found["3"].n_rows == 90
