@@ -10,6 +10,7 @@ from shoplens.plans import streams
 from shoplens.session import new_work_dir
 from shoplens.sources.files import csv_file_records
 from shoplens.streaming.changelog import changelog_writer, current_state
+from shoplens.streaming.io import read_spool_csv, run_available
 from shoplens.streaming.reports import parse_stream
 
 # Made-up messages delivered in two waves; one is delivered twice, one is cut short.
@@ -153,3 +154,26 @@ def test_state_is_read_from_the_newest_complete_snapshot(spark):
     os.makedirs(f"{table}.snapshots/upto-000000000007-stopped")
     write(spark.createDataFrame(rows, schema), 7)
     assert state()[0] == expected
+
+
+@pytest.mark.parametrize("read, n_rows", [(read_spool_csv, 90)])
+def test_many_spool_folders_are_listed_by_few_tasks(spark, read, n_rows):
+    work = new_work_dir(spark, "listing-test")
+    lines = spark.range(90).selectExpr("concat('Customer ID\\n', id) line", "id as name").repartition(1)
+    lines.write.partitionBy("name").text(f"{work}/spool")
+    tracker = spark.sparkContext.statusTracker()
+    known = set(tracker.getJobIdsForGroup(None))
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    runs = []
+
+    def keep(batch, batch_id):
+        runs.append(str(spark.streams.active[0].runId))
+        batch.write.parquet(f"{work}/out")
+
+    run_available(read(spark, f"{work}/spool").writeStream.foreachBatch(keep), f"{work}/checkpoint")
+    jobs = {*tracker.getJobIdsForGroup(None)} - known | {*tracker.getJobIdsForGroup(runs[0])}
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert len(stages) >= 3
+    assert max(stage.numTasks for stage in stages) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert spark.read.parquet(f"{work}/out").count() == n_rows
