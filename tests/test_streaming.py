@@ -10,7 +10,7 @@ from shoplens.plans import streams
 from shoplens.session import new_work_dir
 from shoplens.sources.files import csv_file_records
 from shoplens.streaming.changelog import changelog_writer, current_state
-from shoplens.streaming.io import read_spool_csv, run_available
+from shoplens.streaming.io import read_spool, read_spool_csv, run_available
 from shoplens.streaming.reports import parse_stream
 
 # Made-up messages delivered in two waves; one is delivered twice, one is cut short.
@@ -156,7 +156,7 @@ def test_state_is_read_from_the_newest_complete_snapshot(spark):
     assert state()[0] == expected
 
 
-@pytest.mark.parametrize("read, n_rows", [(read_spool_csv, 90)])
+@pytest.mark.parametrize("read, n_rows", [(read_spool_csv, 90), (read_spool, 180)])
 def test_many_spool_folders_are_listed_by_few_tasks(spark, read, n_rows):
     work = new_work_dir(spark, "listing-test")
     lines = spark.range(90).selectExpr("concat('Customer ID\\n', id) line", "id as name").repartition(1)
